@@ -17,6 +17,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradewatch import schemas
 from tradewatch.sources.tables import table_path
@@ -55,7 +56,9 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows, with its declared schema."""
-        schema = schemas.TABLES[name]
+        return self._read(name, schemas.TABLES[name])
+
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
         cols = [f.name for f in schema.fields]
         parts = [self.spark.read.schema(schema).parquet(p).select(*cols) for p in self.tables.get(name, [])]
         if not parts:
@@ -95,6 +98,30 @@ class TableStore:
         self.commit()
         return self.spark.read.schema(schemas.TABLES[name]).parquet(folder).select(*cols)
 
+    def _ddl(self, ddl: str) -> T.StructType:
+        return self.spark.createDataFrame([], ddl).schema
+
+    def read_named(self, name: str, ddl: str) -> DataFrame:
+        """A job's own table (such as stream state) with the schema ``ddl``; empty before its first write."""
+        return self._read(name, self._ddl(ddl))
+
+    def replace_named(self, name: str, rows: DataFrame, ddl: str, label: str) -> DataFrame:
+        """Write a new version of a job's own table and make it current."""
+        schema = self._ddl(ddl)
+        folder = self._new_folder(name, label)
+        rows.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(folder)
+        self.tables[name] = [folder]
+        self.commit()
+        return self._read(name, schema)
+
+    def append_named(self, name: str, rows: DataFrame, ddl: str, label: str) -> None:
+        """Append rows to a job's own table as a new folder."""
+        schema = self._ddl(ddl)
+        folder = self._new_folder(name, label)
+        rows.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(folder)
+        self.tables.setdefault(name, []).append(folder)
+        self.commit()
+
     def write_result(self, name: str, rows: DataFrame) -> str:
         """Write a run's result rows to a new folder and return its path; results are not tables."""
         folder = self._new_folder("results", name)
