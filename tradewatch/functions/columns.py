@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -81,35 +81,48 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num / den).otherwise(F.lit(0.0))
 
 
-def hex_word_to_decimal(column: str) -> Column:
-    """Exact decimal text of the 64-digit (256-bit) unsigned hex word in column ``column``.
+LIMBS = 9
+LIMB_BASE = 1_000_000_000
+CHUNK_BITS = 16
+CHUNKS = 256 // CHUNK_BITS
 
-    ``conv`` stops at 64 bits, so the word is read as eight 32-bit chunks folded into nine
-    base-10^9 limbs with nested ``aggregate``; each limb times 2^32 plus a carry fits a long.
-    Words whose top 192 bits are zero take the plain ``conv`` path. No leading zeros are kept.
+
+def _limbs(value: int) -> list[int]:
+    """Base-10^9 digits of ``value``, least significant first, padded to ``LIMBS``."""
+    return [value // LIMB_BASE**p % LIMB_BASE for p in range(LIMBS)]
+
+
+def with_hex_word_decimal(df: DataFrame, word: str, out: str) -> DataFrame:
+    """Add ``out``: exact decimal text of the 64-digit (256-bit) unsigned hex word in ``word``.
+
+    ``conv`` stops at 64 bits, so the word is read as four signed 64-bit quarters and cut into
+    sixteen 16-bit chunks with shifts and masks. Each base-10^9 digit of the result is the sum
+    over chunks of chunk times the matching digit of 2^(16 i) (at most 16 products below
+    2^16 * 10^9, so it fits a long); a carry pass from the least significant digit finishes.
+    Three projections of long arithmetic, all in generated code. No leading zeros are kept
+    ('0' for zero).
     """
-    w = f"lower(`{column}`)"
-    fold = F.expr(
-        f"""
-        array_join(reverse(transform(
-          aggregate(
-            sequence(0, 7),
-            array_repeat(cast(0 as bigint), 9),
-            (acc, i) -> aggregate(
-              sequence(0, 8),
-              named_struct('limbs', cast(array() as array<bigint>),
-                           'carry', cast(conv(substr({w}, 1 + 8 * i, 8), 16, 10) as bigint)),
-              (s, j) -> named_struct(
-                'limbs', concat(s.limbs, array((acc[j] * 4294967296 + s.carry) % 1000000000)),
-                'carry', (acc[j] * 4294967296 + s.carry) div 1000000000),
-              s -> s.limbs)),
-          x -> lpad(cast(x as string), 9, '0'))), '')
-        """
-    )
-    word = F.lower(F.col(column))
-    big = F.regexp_replace(fold, "^0+(?=.)", "")
-    small = F.conv(F.substring(word, 49, 16), 16, 10)
-    return F.when(F.substring(word, 1, 48) == F.lit("0" * 48), small).otherwise(big)
+    text = f"lower(`{word}`)"
+    quarters = {f"_{out}_q{k}": F.expr(f"cast(conv(substr({text}, {49 - 16 * k}, 16), 16, -10) as bigint)")
+                for k in range(4)}
+
+    def chunk(i: int) -> str:
+        return f"(shiftright(`_{out}_q{i // 4}`, {16 * (i % 4)}) & 65535)"
+
+    weights = [_limbs(1 << (CHUNK_BITS * i)) for i in range(CHUNKS)]
+    sums = {}
+    for p in range(LIMBS):
+        terms = [f"{chunk(i)} * {weights[i][p]}" for i in range(CHUNKS) if weights[i][p]]
+        sums[f"_{out}_s{p}"] = F.expr(" + ".join(terms) if terms else "cast(0 as bigint)")
+    digits, carry = [], "0"
+    for p in range(LIMBS):
+        value = f"(`_{out}_s{p}` + {carry})"
+        digits.append(f"lpad(cast({value} % {LIMB_BASE} as string), 9, '0')")
+        carry = f"({value} div {LIMB_BASE})"
+    joined = F.expr(f"concat({', '.join(reversed(digits))})")
+    return (df.withColumns(quarters).withColumns(sums)
+            .withColumn(out, F.regexp_replace(joined, "^0+(?=.)", ""))
+            .drop(*quarters, *sums))
 
 
 def hex_word_fits_long(word: Column) -> Column:

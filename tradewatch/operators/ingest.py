@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.config import CHAIN, LOADS, ChainConfig
-from tradewatch.functions.columns import hex_word_fits_long, hex_word_to_decimal, hex_word_to_long
+from tradewatch.functions.columns import hex_word_fits_long, hex_word_to_long, with_hex_word_decimal
 from tradewatch.operators.ordering import running_total_before
 from tradewatch.schemas import TRADE_COLUMNS
 
@@ -219,12 +219,14 @@ def classify_fill_logs(fills: DataFrame) -> DataFrame:
             .withColumn("order_hash", decoded(F.lower(F.get(F.col("topics"), 1))))
             .withColumn("maker", decoded(F.concat(F.lit("0x"), F.lower(F.substring(F.get(F.col("topics"), 2), -40, 40)))))
             .withColumn("taker", decoded(F.concat(F.lit("0x"), F.lower(F.substring(F.get(F.col("topics"), 3), -40, 40)))))
-            .withColumn("maker_asset_id", decoded(hex_word_to_decimal("_w0")))
-            .withColumn("taker_asset_id", decoded(hex_word_to_decimal("_w1")))
+            .transform(lambda d: with_hex_word_decimal(d, "_w0", "_maker_asset"))
+            .transform(lambda d: with_hex_word_decimal(d, "_w1", "_taker_asset"))
+            .withColumn("maker_asset_id", decoded(F.col("_maker_asset")))
+            .withColumn("taker_asset_id", decoded(F.col("_taker_asset")))
             .withColumn("maker_amount", decoded(hex_word_to_long(F.col("_w2"))))
             .withColumn("taker_amount", decoded(hex_word_to_long(F.col("_w3"))))
             .withColumn("fee", decoded(hex_word_to_long(F.col("_w4"))))
-            .drop(*words.keys()))
+            .drop("_maker_asset", "_taker_asset", *words.keys()))
 
 
 DECODED_COLUMNS = ["block_number", "tx_hash", "log_index", "order_hash", "maker", "taker",
