@@ -26,26 +26,65 @@ def round4(col: Column) -> Column:
     return round_half_up(col, 4)
 
 
-def fixed_half_even(col: Column, digits: int) -> Column:
-    """Text of a double at ``digits`` decimals, rounding its exact binary value, ties to even.
+SPLITTER = 134217729.0  # 2^27 + 1: splits a double into two halves of at most 26 bits
+
 
-    ``format_number`` rounds the exact value half-even; only its grouping commas are removed.
+def exact_round(x: Column, digits: int, ties: str = "up") -> Column:
+    """``round(|x| * 10^digits)`` as a long, decided on the exact binary value of ``x``.
+
+    Ties go up (away from zero) or to the even neighbour. ``|x| * 10^d`` is estimated in double;
+    the candidate is then checked against its two neighbouring tie points exactly: ``|x|`` is
+    split into two halves whose products with ``2 * 10^d`` are exact, and the sign of
+    ``(hi - tie) + lo`` is exact because ``hi - tie`` is (the two are close). Valid for
+    ``digits`` up to 10.
     """
-    return F.regexp_replace(F.format_number(col, digits), ",", "")
+    a = F.abs(x)
+    scale = float(10**digits)
+    twice = float(2 * 10**digits)
+    guess = F.floor(a * F.lit(scale) + F.lit(0.5))
+    c = a * F.lit(SPLITTER)
+    high = c - (c - a)
+    low = a - high
+    hi, lo = high * F.lit(twice), low * F.lit(twice)
 
+    def against(tie_twice: Column) -> Column:
+        return F.signum((hi - tie_twice.cast("double")) + lo)
 
-def fixed_half_up(col: Column, digits: int) -> Column:
-    """Text of a double at ``digits`` decimals, rounding its exact binary value, ties away from 0.
+    below = against(guess * 2 - 1)
+    above = against(guess * 2 + 1)
 
-    A tie is only possible when the exact value ends in 5 right after the last kept digit; thirty
-    decimals show the exact expansion far enough to tell, and such a value is then nudged off
-    the tie by a quarter of the last kept digit before the half-even formatting.
-    """
-    expanded = F.regexp_replace(F.format_number(F.abs(col), 30), ",", "")
-    tail = F.substring_index(expanded, ".", -1).substr(digits + 1, 30 - digits)
-    is_tie = tail.rlike("^50*$")
-    nudge = F.signum(col) * F.lit(0.25 / 10**digits)
-    return F.when(is_tie, fixed_half_even(col + nudge, digits)).otherwise(fixed_half_even(col, digits))
+    def tie(lower: Column, upper: Column) -> Column:
+        return upper if ties == "up" else F.when(F.pmod(lower, F.lit(2)) == 0, lower).otherwise(upper)
+
+    return (F.when(below < 0, guess - 1)
+            .when(below == 0, tie(guess - 1, guess))
+            .when(above > 0, guess + 1)
+            .when(above == 0, tie(guess, guess + 1))
+            .otherwise(guess)).cast("long")
+
+
+def _fixed_text(x: Column, digits: int, ties: str) -> Column:
+    k = exact_round(x, digits, ties)
+    if digits == 0:
+        body = k.cast("string")
+    else:
+        unit = 10**digits
+        body = F.concat((k / F.lit(unit)).cast("long").cast("string"), F.lit("."),
+                        F.lpad(F.pmod(k, F.lit(unit)).cast("string"), digits, "0"))
+    return F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string")) \
+        .otherwise(F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), body))
+
+
+def fixed_half_even(col: Column, digits: int) -> Column:
+    """Text of a double at ``digits`` decimals, rounding its exact binary value, ties to even
+    (as Python's ``format(x, '.nf')``)."""
+    return _fixed_text(col, digits, "even")
+
+
+def fixed_half_up(col: Column, digits: int) -> Column:
+    """Text of a double at ``digits`` decimals, rounding its exact binary value, ties away from
+    zero (as JavaScript's ``toFixed``)."""
+    return _fixed_text(col, digits, "up")
 
 
 def days_between_floor(later: Column, earlier: Column) -> Column:
@@ -142,9 +181,11 @@ def short_address(address: Column) -> Column:
 
 
 def usd_text(amount: Column) -> Column:
-    """``$1.2M``, ``$3.4K`` or ``$56``: one decimal for thousands and millions, half up."""
+    """``$1.2M``, ``$3.4K`` or ``$56``: one decimal for thousands and millions, half up; a
+    missing amount shows as a dash."""
     return (
-        F.when(amount >= 1_000_000, F.concat(F.lit("$"), fixed_half_up(amount / 1_000_000, 1), F.lit("M")))
+        F.when(amount.isNull(), F.lit("\u2014"))
+        .when(amount >= 1_000_000, F.concat(F.lit("$"), fixed_half_up(amount / 1_000_000, 1), F.lit("M")))
         .when(amount >= 1_000, F.concat(F.lit("$"), fixed_half_up(amount / 1_000, 1), F.lit("K")))
         .otherwise(F.concat(F.lit("$"), fixed_half_up(amount, 0)))
     )
