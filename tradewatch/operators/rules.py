@@ -13,7 +13,7 @@ from tradewatch.config import (
     SCORING, TRADE_SIZE_FLOOR, TRADE_SIZE_TIERS, WALLET_AGE_FLOOR, WALLET_AGE_TIERS, WALLET_AGE_UNKNOWN,
     ScoringConfig,
 )
-from tradewatch.functions.columns import at_least_tiers, at_most_tiers, days_between_floor, fixed_half_up, round4
+from tradewatch.functions.columns import at_least_tiers, at_most_tiers, days_between_floor, round4
 
 FACTOR_COLUMNS = ["timing_factor", "concentration_factor", "size_factor", "age_factor", "market_factor"]
 
@@ -123,6 +123,10 @@ def explain(scored: DataFrame) -> DataFrame:
     return staged.withColumn("verdict", verdict_text())
 
 
+def _whole(x: Column) -> Column:
+    return F.round(x).cast("long").cast("string")
+
+
 def verdict_text() -> Column:
     """A sentence for the verdict class and reasons, quoting trade size and model score."""
     phrases = F.array_compact(F.array(
@@ -131,14 +135,14 @@ def verdict_text() -> Column:
         F.when(F.array_contains("reasons", "new_wallet"), F.lit("was funded just before trading")),
         F.when(F.array_contains("reasons", "single_market"), F.lit("traded a single market")),
         F.when(F.array_contains("reasons", "large_trade"),
-               F.concat(F.lit("made a $"), fixed_half_up(F.col("max_trade_usdc"), 0), F.lit(" trade"))),
+               F.concat(F.lit("made a $"), _whole(F.col("max_trade_usdc")), F.lit(" trade"))),
         F.when(F.array_contains("reasons", "ml_extreme"),
-               F.concat(F.lit("is a model outlier at "), fixed_half_up(F.col("anomaly_score") * 100, 0),
+               F.concat(F.lit("is a model outlier at "), _whole(F.col("anomaly_score") * 100),
                         F.lit("%"))),
     ))
     return (F.when(F.col("verdict_class") == "low", F.lit("Normal trading pattern."))
             .when(F.col("verdict_class") == "generic",
-                  F.concat(F.lit("Elevated score of "), fixed_half_up(F.col("global_score"), 2),
+                  F.concat(F.lit("Elevated score of "), F.format_number(F.col("global_score"), 2),
                            F.lit(" without a single dominant signal.")))
             .otherwise(F.concat(
                 F.when(F.col("verdict_class") == "high", F.lit("Highly suspicious: wallet "))

@@ -110,8 +110,6 @@ def enrich_deposits(store: TableStore, as_of: datetime, chain: ChainConfig = CHA
     """Fill pending wallets' first deposits from landed transfer answers; a new wallets snapshot."""
     wallets = store.read("wallets")
     pending = wallets.filter(F.col("first_deposit_at").isNull()).count()
-    store.publish(alert_rows(store.spark, as_of, [
-        ("info", f"Enriching {pending} wallets without a funding time", None)]), "enrich-start")
     deposits = enrich.first_deposits(read_transfers(store.read("transfer_pages")), chain)
     started = time.time()
     written = store.replace("wallets", enrich.enrich_wallets(wallets, deposits), "enrich")
@@ -119,7 +117,8 @@ def enrich_deposits(store: TableStore, as_of: datetime, chain: ChainConfig = CHA
     done = pending - left
     log.info("enriched %d wallets in %.1fs", done, time.time() - started)
     store.publish(alert_rows(store.spark, as_of, [
-        ("info", f"Enrichment complete: {done} wallets enriched", {"enriched": str(done)})]), "enrich-done")
+        ("info", f"Enriching {pending} wallets without a funding time", None),
+        ("info", f"Enrichment complete: {done} wallets enriched", {"enriched": str(done)})]), "enrich-alerts")
     return written
 
 
@@ -133,14 +132,13 @@ def detect_anomalies(store: TableStore, as_of: datetime, config: ForestConfig =
     features = stats.wallet_features(trades, wallets, as_of, documented).persist(StorageLevel.MEMORY_AND_DISK)
     n = features.count()
     log.info("built features of %d makers in %.1fs", n, time.time() - started)
-    store.publish(alert_rows(store.spark, as_of, [("info", f"Features built for {n} wallets", None)]), "model-features")
+    events = [("info", f"Features built for {n} wallets", None)]
     started = time.time()
     fitted = forest.fit_isolation_forest(features, config, n)
     raw = forest.isolation_scores(features, fitted, n, config).persist(StorageLevel.MEMORY_AND_DISK)
     scaled = forest.normalize_anomaly(raw)
     log.info("fitted and applied the forest in %.1fs", time.time() - started)
-    store.publish(alert_rows(store.spark, as_of, [("info", f"Isolation forest fitted on {n} wallets", None)]),
-                  "model-fit")
+    events.append(("info", f"Isolation forest fitted on {n} wallets", None))
     registered = wallets.select(F.col("address").alias("maker"), F.lit(True).alias("registered"))
     result = (scaled.join(registered, "maker", "left")
               .select("maker", "anomaly_score", F.coalesce("registered", F.lit(False)).alias("registered")))
@@ -149,9 +147,9 @@ def detect_anomalies(store: TableStore, as_of: datetime, config: ForestConfig =
     updates = written.filter("registered").select(F.col("maker").alias("address"), "anomaly_score")
     store.replace("wallets", tables.merge_wallet_columns(wallets, updates, ["anomaly_score"]), "model")
     high = written.filter(F.col("anomaly_score") >= scoring.model_fires).count()
-    store.publish(alert_rows(store.spark, as_of, [
-        ("anomaly_complete", f"Model run complete: {high} wallets at or above {scoring.model_fires}",
-         {"count": str(high)})]), "model-done")
+    events.append(("anomaly_complete", f"Model run complete: {high} wallets at or above {scoring.model_fires}",
+                   {"count": str(high)}))
+    store.publish(alert_rows(store.spark, as_of, events), "model-alerts")
     features.unpersist()
     raw.unpersist()
     return written
@@ -169,15 +167,15 @@ def score_all_wallets(store: TableStore, as_of: datetime, config: ScoringConfig
     merged = tables.merge_wallet_columns(
         wallets, written, ["insider_score", "anomaly_score", "global_score", "flagged", "scored_at"])
     store.replace("wallets", merged, "scores")
-    total = written.count()
-    flagged = written.filter("flagged").count()
+    counts = written.agg(F.count(F.lit(1)).alias("total"), F.count_if("flagged").alias("flagged")).first()
+    total, flagged = counts["total"], counts["flagged"]
     elapsed = max(time.time() - started, 1e-9)
     log.info("scored %d wallets in %.1fs (%.0f wallets/s)", total, elapsed, total / elapsed)
-    store.publish(reports.critical_alerts(written, as_of, config).select("type", "message", "timestamp", "data"),
-                  "critical")
-    store.publish(alert_rows(store.spark, as_of, [
+    done = alert_rows(store.spark, as_of, [
         ("scoring_complete", f"Scoring complete: {flagged} of {total} wallets flagged",
-         {"flagged": str(flagged), "scored": str(total)})]), "scoring-done")
+         {"flagged": str(flagged), "scored": str(total)})])
+    critical = reports.critical_alerts(written, as_of, config).select("type", "message", "timestamp", "data")
+    store.publish(critical.unionByName(done), "scoring-alerts")
     return written
 
 

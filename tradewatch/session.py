@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 log = logging.getLogger("tradewatch")
 
 # Settings every job relies on: UTC times, adaptive execution (runtime coalescing and skew-join
-# splitting), Arrow for the few Python stages, and no web UI.
+# splitting), Arrow for the few Python stages, no web UI, and generated code sized for the JIT.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Stages whose generated method would exceed HotSpot's JIT limit fall back to per-expression
+    # code instead of running interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
