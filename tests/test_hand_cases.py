@@ -177,3 +177,17 @@ def test_exact_rounding_matches_python_and_javascript_rules(spark):
             exact = Decimal(r["x"])
             assert r["e"] == str(exact.quantize(q, rounding=ROUND_HALF_EVEN)), (r["x"], digits)
             assert r["u"] == str(exact.quantize(q, rounding=ROUND_HALF_UP)), (r["x"], digits)
+
+
+def test_broadcast_and_shuffled_appends_agree(spark, sf001):
+    from tests.compare import assert_same, spark_rows
+    from tradewatch.sources.landed import read_history_records
+    from tradewatch.sources.tables import read_table
+    t = lambda n: read_table(spark, sf001, n)
+    history = ingest.drop_small_trades(ingest.normalize_history(read_history_records(t("history_pages"))))
+    live = ingest.normalize_live(t("chain_logs"), t("chain_blocks"))
+    incoming = tables.ordered_incoming(history, live)
+    small = tables.new_trades(t("trades"), incoming, tables.WRITE_ORDER)
+    large = tables.new_trades(t("trades"), incoming, tables.WRITE_ORDER, broadcast_keys=0)
+    assert_same(small, spark_rows(large))
+    assert small.count() > 0

@@ -55,7 +55,8 @@ def factor_columns(timing: Column, share: Column) -> list[Column]:
 
 def rule_factors(stats: DataFrame, wallets: DataFrame, timing: Column | None = None,
                  share: Column | None = None, config: ScoringConfig = SCORING) -> DataFrame:
-    """Five factors per registered wallet that has statistics (an inner join on address).
+    """Five factors per registered wallet that has statistics (an inner join on address), with
+    the wallet's stored model score beside them.
 
     ``timing`` defaults to the constant the scoring code uses; ``share`` to the largest
     trade's share of volume. ``stats`` may carry extra columns (such as documented timing)
@@ -63,10 +64,11 @@ def rule_factors(stats: DataFrame, wallets: DataFrame, timing: Column | None = N
     """
     timing = F.lit(config.coded_timing) if timing is None else timing
     share = F.col("concentration") if share is None else share
-    joined = wallets.select("address", "first_deposit_at").join(
+    joined = wallets.select("address", "first_deposit_at", F.col("anomaly_score").alias("stored_anomaly_score")).join(
         stats.withColumnRenamed("maker", "address"), "address")
     return joined.select("address", "trade_count", "unique_markets", "max_trade_usdc", "total_usdc",
-                         "first_trade_at", "first_deposit_at", *factor_columns(timing, share))
+                         "first_trade_at", "first_deposit_at", "stored_anomaly_score",
+                         *factor_columns(timing, share))
 
 
 def rule_score(config: ScoringConfig = SCORING) -> Column:
@@ -162,8 +164,6 @@ def score_wallets(stats: DataFrame, wallets: DataFrame, as_of: datetime, timing:
     Keeps ``unique_markets`` and ``max_trade_usdc`` next to the score columns for reports.
     """
     factors = rule_factors(stats, wallets, timing, share, config)
-    model = wallets.select("address", F.col("anomaly_score").alias("_stored_model"))
-    joined = factors.join(model, "address", "left")
-    scored = blend_scores(joined, F.coalesce(F.col("_stored_model"), F.lit(0.0)), config)
+    scored = blend_scores(factors, F.coalesce(F.col("stored_anomaly_score"), F.lit(0.0)), config)
     explained = explain(scored).withColumn("scored_at", F.lit(as_of).cast("timestamp"))
     return explained.select(*SCORE_COLUMNS, "unique_markets", "max_trade_usdc", "trade_count")

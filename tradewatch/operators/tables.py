@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +21,8 @@ def first_per_key(incoming: DataFrame, key: Sequence[str], order: Sequence[str],
                   columns: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row that comes first in ``order`` (all ascending).
 
-    A grouped ``min`` over a struct whose leading fields are the order is a hash aggregate with
-    a map-side partial step, so repeated keys collapse before the shuffle.
+    A grouped ``min`` over a struct whose leading fields are the order has a map-side partial
+    step, so repeated keys collapse before the shuffle.
     """
     payload = [c for c in columns if c not in key]
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
@@ -31,17 +32,27 @@ def first_per_key(incoming: DataFrame, key: Sequence[str], order: Sequence[str],
         .select(*columns)
 
 
-def new_trades(stored: DataFrame, incoming: DataFrame, order: Sequence[str]) -> DataFrame:
+# Incoming batches with at most this many distinct keys are broadcast against the store
+# (about 100 bytes a key); larger ones take a shuffled anti-join.
+BROADCAST_KEYS = 500_000
+
+
+def new_trades(stored: DataFrame, incoming: DataFrame, order: Sequence[str],
+               broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """Rows to append to the trade store: per incoming key not yet stored, its first row.
 
     ``incoming`` has the trade columns plus the ``order`` columns that say which row of a
-    repeated key was written first. Keys compare as exact strings. The stored side is only
-    semi-joined on the incoming keys, so the full store is scanned for two columns and never
-    shuffled whole when the batch is small.
+    repeated key was written first. Keys compare as exact strings. The batch's first rows are
+    kept once and counted: a batch of at most ``broadcast_keys`` keys is broadcast, so the store
+    is scanned for its two key columns and never shuffled; a larger batch is anti-joined with a
+    shuffle.
     """
-    firsts = first_per_key(incoming, TRADE_KEY, order, TRADE_COLUMNS)
-    stored_hits = stored.select(*TRADE_KEY).join(firsts.select(*TRADE_KEY), TRADE_KEY, "left_semi")
-    return firsts.join(stored_hits, TRADE_KEY, "left_anti").select(*TRADE_COLUMNS)
+    firsts = first_per_key(incoming, TRADE_KEY, order, TRADE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = firsts.select(*TRADE_KEY)
+    if firsts.count() <= broadcast_keys:
+        stored_hits = stored.select(*TRADE_KEY).join(F.broadcast(keys), TRADE_KEY, "left_semi")
+        return firsts.join(stored_hits, TRADE_KEY, "left_anti").select(*TRADE_COLUMNS)
+    return firsts.join(stored.select(*TRADE_KEY), TRADE_KEY, "left_anti").select(*TRADE_COLUMNS)
 
 
 def ordered_incoming(history: DataFrame | None, live: DataFrame | None) -> DataFrame:
