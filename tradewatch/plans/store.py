@@ -58,9 +58,14 @@ class TableStore:
         """The table's current rows, with its declared schema."""
         return self._read(name, schemas.TABLES[name])
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        """Table ``name`` as it was when its folder list was ``folders``."""
+        return self._read(name, schemas.TABLES[name], folders)
+
+    def _read(self, name: str, schema: T.StructType, folders: list[str] | None = None) -> DataFrame:
         cols = [f.name for f in schema.fields]
-        parts = [self.spark.read.schema(schema).parquet(p).select(*cols) for p in self.tables.get(name, [])]
+        folders = self.tables.get(name, []) if folders is None else folders
+        parts = [self.spark.read.schema(schema).parquet(p).select(*cols) for p in folders]
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
