@@ -95,7 +95,10 @@ class TableStore:
         cols = [f.name for f in schemas.TABLES[name].fields]
         out = rows.select(*cols)
         if name in ("trades", "trade_versions"):
-            (out.withColumn(TRADE_DATE, F.to_date("traded_at"))
+            # Range-partitioning on (date, maker) writes each date into few files, splits a busy
+            # date over several tasks, and sorts files by maker so row groups can be skipped.
+            dated = out.withColumn(TRADE_DATE, F.to_date("traded_at"))
+            (dated.repartitionByRange(TRADE_DATE, "maker").sortWithinPartitions(TRADE_DATE, "maker")
              .write.mode("errorifexists").partitionBy(TRADE_DATE).parquet(folder))
         else:
             out.write.mode("errorifexists").parquet(folder)
