@@ -37,10 +37,9 @@ def parse_iso_time(text: Column) -> Column:
 
     A time without a zone is read as UTC whatever the session zone.
     """
-    trimmed = text
-    zoned = F.when(trimmed.rlike(r"(Z|[+-]\d{2}:\d{2})$"), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
     normal = F.regexp_replace(zoned, " ", "T")
-    return F.when(trimmed.rlike(ISO_TIME), normal.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_TIME), normal.try_cast("timestamp"))
 
 
 def read_transfers(transfer_pages: DataFrame) -> DataFrame:
