@@ -225,10 +225,15 @@ def route_feed(type_col: Column) -> Column:
     return out
 
 
+def line_order() -> list[Column]:
+    """Newest line first, ties by text, then by type."""
+    return [F.col("at").desc(), F.col("text").asc(), F.col("type").asc()]
+
+
 def activity_feed_from(lines: DataFrame, limit: int = 100) -> DataFrame:
-    """Route lines to their feed and keep each feed's newest ``limit``, ties by text."""
+    """Route lines to their feed and keep each feed's newest ``limit``, ties by text then type."""
     routed = lines.withColumn("feed", route_feed(F.col("type")))
-    top = top_positions(routed, [F.col("at").desc(), F.col("text").asc()], limit, "position", partition_by=["feed"])
+    top = top_positions(routed, line_order(), limit, "position", partition_by=["feed"])
     return top.select("feed", F.col("position").cast("int").alias("position"), "type", "text", "at")
 
 

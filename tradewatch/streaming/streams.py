@@ -257,7 +257,7 @@ def alert_lines_batch(store: TableStore, limit: int = 100, stream: str = "feed-a
         state = store.read_named("feed_alerts", _LINE_STATE)
         incoming = batch.select("type", F.col("message").alias("text"), F.col("timestamp").alias("at"))
         both = state.unionByName(incoming).withColumn("_feed", reports.route_feed(F.col("type")))
-        kept = reports.top_positions(both, [F.col("at").desc(), F.col("text").asc()], limit, "_p",
+        kept = reports.top_positions(both, reports.line_order(), limit, "_p",
                                      partition_by=["_feed"]).drop("_p", "_feed")
         store.replace_named("feed_alerts", kept, _LINE_STATE, f"{stream}-b{batch_id}")
 
