@@ -31,7 +31,7 @@ def _ts(at: datetime):
 def write_new_trades(store: TableStore, appended: DataFrame, as_of: datetime, label: str) -> DataFrame:
     """Append new fills to the trade store and its analytic copy, and register new makers."""
     written = store.append("trades", appended, label)
-    store.append("trade_versions", tables.analytic_rows(written, _ts(as_of)), label)
+    store.append("trade_versions", tables.analytic_rows(written, _ts(as_of)), label, clustered=True)
     new_wallets = tables.register_wallets(store.read("wallets"), written)
     store.append("wallets", new_wallets, f"{label}-register")
     return written

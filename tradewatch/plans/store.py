@@ -86,10 +86,12 @@ class TableStore:
         self.commit()
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame, label: str) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, label: str, clustered: bool = False) -> DataFrame:
         """Append ``rows`` to ``name`` as a new folder; trades are partitioned by trade date.
 
-        Returns the appended rows as written.
+        ``clustered`` says the rows already arrive grouped by trade date (read back from a
+        date-partitioned folder), so the range shuffle can be skipped. Returns the appended
+        rows as written.
         """
         folder = self._new_folder(name, label)
         cols = [f.name for f in schemas.TABLES[name].fields]
@@ -98,7 +100,9 @@ class TableStore:
             # Range-partitioning on (date, maker) writes each date into few files, splits a busy
             # date over several tasks, and sorts files by maker so row groups can be skipped.
             dated = out.withColumn(TRADE_DATE, F.to_date("traded_at"))
-            (dated.repartitionByRange(TRADE_DATE, "maker").sortWithinPartitions(TRADE_DATE, "maker")
+            if not clustered:
+                dated = dated.repartitionByRange(TRADE_DATE, "maker")
+            (dated.sortWithinPartitions(TRADE_DATE, "maker")
              .write.mode("errorifexists").partitionBy(TRADE_DATE).parquet(folder))
         else:
             out.write.mode("errorifexists").parquet(folder)

@@ -18,6 +18,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are set high on a cluster and coalesced at run time to about this size;
+    # file splits of the same size keep a task's input within executor memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     # Stages whose generated method would exceed HotSpot's JIT limit fall back to per-expression
@@ -28,7 +32,11 @@ SESSION_SETTINGS = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app: str = "tradewatch", extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings above; on a cluster, pass the master and partition count."""
+    """A session with the settings above.
+
+    On a cluster pass its master and a partition count sized for the largest shuffle (for
+    example the trade volume divided by 128 MB); adaptive execution coalesces smaller stages.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     settings = dict(SESSION_SETTINGS)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
