@@ -40,10 +40,12 @@ def wallet_stats_from(per_market: DataFrame) -> DataFrame:
         F.sum("sum_usdc").alias("_sum"),
         F.sum("amounts").alias("_amounts"),
         F.min("first_at").alias("first_trade_at"))
-    return _finish_stats(agg)
+    return finish_stats(agg)
 
 
-def _finish_stats(agg: DataFrame) -> DataFrame:
+def finish_stats(agg: DataFrame) -> DataFrame:
+    """Statistic columns from per-maker totals ``trade_count``, ``unique_markets``, ``_max``,
+    ``_sum``, ``_amounts`` and ``first_trade_at``."""
     max_usdc = F.coalesce(F.col("_max"), F.lit(0.0))
     total = F.coalesce(F.col("_sum"), F.lit(0.0))
     return agg.select(
@@ -83,7 +85,7 @@ def wallet_stats_approx(trades: DataFrame, relative_error: float = 0.02) -> Data
         F.sum("usdc_amount").alias("_sum"),
         F.count("usdc_amount").alias("_amounts"),
         F.min("traded_at").alias("first_trade_at")))
-    return _finish_stats(agg).select(*STAT_COLUMNS)
+    return finish_stats(agg).select(*STAT_COLUMNS)
 
 
 def market_concentration_from(per_market: DataFrame) -> DataFrame:

@@ -157,38 +157,54 @@ _DEPOSIT_SCHEMA = "address string, first_deposit_tx string, first_deposit_at tim
 # ---------------------------------------------------------------- statistics
 
 
-def pair_updates(trades: DataFrame) -> DataFrame:
-    """Streaming per-(maker, market) running aggregate of appended fills (state store)."""
-    return stats.maker_markets(trades)
+def maker_total_updates(trades: DataFrame) -> DataFrame:
+    """Streaming per-maker running totals: rows, amounts, largest, sum, first time (state store)."""
+    return (trades.filter(F.col("maker").isNotNull()).groupBy("maker")
+            .agg(F.count(F.lit(1)).alias("trade_count"), F.count("usdc_amount").alias("amounts"),
+                 F.max("usdc_amount").alias("_max"), F.sum("usdc_amount").alias("_sum"),
+                 F.min("traded_at").alias("first_trade_at")))
 
 
-_PAIR_SCHEMA = ("maker string, condition_id string, rows long, amounts long, max_usdc double, sum_usdc double, "
-                "first_at timestamp, batch_id long")
+def maker_market_updates(trades: DataFrame) -> DataFrame:
+    """Streaming exact distinct-market counts: (maker, market) pairs deduplicated in the state
+    store, then counted per maker. State grows with pairs, never with one maker's rows."""
+    pairs = (trades.filter(F.col("maker").isNotNull() & F.col("condition_id").isNotNull())
+             .select("maker", "condition_id").dropDuplicates())
+    return pairs.groupBy("maker").agg(F.count(F.lit(1)).alias("unique_markets"))
 
 
-def pairs_batch(store: TableStore, stream: str = "pairs"):
-    """Append the updated (maker, market) totals and the updated makers' statistics."""
+TOTALS_SCHEMA = ("maker string, trade_count long, amounts long, _max double, _sum double, "
+                  "first_trade_at timestamp, batch_id long")
+MARKETS_SCHEMA = "maker string, unique_markets long, batch_id long"
+
+
+def updates_batch(store: TableStore, table: str, ddl: str, stream: str):
+    """Append the makers a micro-batch updated, with their running values and the batch id.
+
+    Values are cumulative, so a maker's newest row is its current state; a batch costs only its
+    own updates."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        label = f"{stream}-b{batch_id}"
-        updates = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        store.append_named("pair_updates", updates, _PAIR_SCHEMA, label)
-        touched = updates.select("maker").distinct()
-        latest = latest_pairs(store).join(touched, "maker", "left_semi")
-        emitted = stats.wallet_stats_from(latest).select(*stats.STAT_COLUMNS).withColumn(
-            "batch_id", F.lit(batch_id).cast("long"))
-        store.append_named("wallet_stats_updates", emitted,
-                           "maker string, trade_count long, unique_markets long, max_trade_usdc double, "
-                           "total_usdc double, first_trade_at timestamp, concentration double, batch_id long", label)
+        store.append_named(table, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), ddl,
+                           f"{stream}-b{batch_id}")
 
     return apply
 
 
-def latest_pairs(store: TableStore) -> DataFrame:
-    """Current per-(maker, market) totals: the latest update of each pair."""
-    log_rows = store.read_named("pair_updates", _PAIR_SCHEMA)
-    w = Window.partitionBy("maker", "condition_id").orderBy(F.col("batch_id").desc())
-    return log_rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
+def _latest(store: TableStore, table: str, ddl: str) -> DataFrame:
+    rows = store.read_named(table, ddl)
+    newest = Window.partitionBy("maker").orderBy(F.col("batch_id").desc())
+    return rows.withColumn("_rn", F.row_number().over(newest)).filter("_rn = 1").drop("_rn", "batch_id")
+
+
+def current_wallet_stats(store: TableStore) -> DataFrame:
+    """Wallet statistics from the newest totals and distinct-market counts of every maker."""
+    totals = _latest(store, "maker_totals", TOTALS_SCHEMA)
+    markets = _latest(store, "maker_markets", MARKETS_SCHEMA)
+    joined = (totals.join(markets, "maker", "left")
+              .withColumn("unique_markets", F.coalesce("unique_markets", F.lit(0).cast("long")))
+              .withColumnRenamed("amounts", "_amounts"))
+    return stats.finish_stats(joined).select(*stats.STAT_COLUMNS)
 
 
 def trade_count_updates(trades: DataFrame) -> DataFrame:
