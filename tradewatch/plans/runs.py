@@ -56,7 +56,7 @@ def load_history(store: TableStore, as_of: datetime, after: datetime | None = No
     kept = (classified.filter(F.col("status") == "accepted")
             .withColumn("price", F.col("price_value")).select(*ingest.HISTORY_TRADE_COLUMNS))
     taken = ingest.cap_pages(pages, kept, cap)
-    kept_taken = kept.join(taken, "page_id", "left_semi")
+    kept_taken = kept.join(taken, "page_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     store.append("history_rejects",
                  classified.filter(~F.col("status").isin("accepted", "small"))
                  .select("page_id", "position", "id", F.col("status").alias("reason")), f"{label}-rejects")
@@ -70,6 +70,7 @@ def load_history(store: TableStore, as_of: datetime, after: datetime | None = No
         _ts(as_of).alias("timestamp"),
         F.create_map(F.lit("page_id"), F.col("page_id").cast("string"),
                      F.lit("count"), F.col("n").cast("string")).alias("data")), f"{label}-alerts")
+    kept_taken.unpersist()
     classified.unpersist()
     return written
 
