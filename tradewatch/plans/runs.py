@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 import time
 from datetime import datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -37,6 +38,37 @@ def write_new_trades(store: TableStore, appended: DataFrame, as_of: datetime, la
     return written
 
 
+HISTORY_CURSOR = "newest_history_trade"
+
+
+def _aware(store: TableStore, value: datetime | None) -> datetime | None:
+    """A timestamp Spark returned (naive, in the session zone) as an aware datetime."""
+    if value is None or value.tzinfo is not None:
+        return value
+    return value.replace(tzinfo=ZoneInfo(store.spark.conf.get("spark.sql.session.timeZone")))
+
+
+def newest_history_time(store: TableStore) -> datetime | None:
+    """The newest stored history trade time: kept in the store's state once known, so only the
+    first load scans the trade store for it."""
+    if HISTORY_CURSOR in store.state:
+        saved = store.state[HISTORY_CURSOR]
+        return None if saved is None else datetime.fromisoformat(saved)
+    newest = _aware(store, store.read("trades").filter(F.col("block_number") == 0)
+                    .agg(F.max("traded_at")).first()[0])
+    store.set_state(HISTORY_CURSOR, None if newest is None else newest.isoformat())
+    return newest
+
+
+def remember_history_time(store: TableStore, appended: DataFrame) -> None:
+    """Advance the saved newest history trade time past the rows just appended."""
+    newest = _aware(store, appended.filter(F.col("block_number") == 0).agg(F.max("traded_at")).first()[0])
+    if newest is None:
+        return
+    known = newest_history_time(store)
+    store.set_state(HISTORY_CURSOR, (max(newest, known) if known else newest).isoformat())
+
+
 def load_history(store: TableStore, as_of: datetime, after: datetime | None = None, cap: int = LOADS.backfill_cap,
                  days: int = LOADS.backfill_days, label: str = "backfill") -> DataFrame:
     """Load landed history pages: resume, cap by whole pages, validate, drop small, append once.
@@ -48,8 +80,7 @@ def load_history(store: TableStore, as_of: datetime, after: datetime | None = No
     """
     pages = store.read("history_pages")
     if after is None:
-        newest = (store.read("trades").filter(F.col("block_number") == 0)
-                  .agg(F.max("traded_at")).first()[0])
+        newest = newest_history_time(store)
         after = newest if newest is not None else as_of - timedelta(days=days)
     records = ingest.history_cursor_filter(read_history_records(pages), after)
     classified = ingest.classify_history(records).persist(StorageLevel.MEMORY_AND_DISK)
@@ -62,6 +93,7 @@ def load_history(store: TableStore, as_of: datetime, after: datetime | None = No
                  .select("page_id", "position", "id", F.col("status").alias("reason")), f"{label}-rejects")
     appended = tables.append_trades(store.read("trades"), kept_taken, None)
     written = write_new_trades(store, appended, as_of, label)
+    remember_history_time(store, written)
     per_page = kept_taken.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
     store.publish(per_page.select(
         F.lit("historical_batch").alias("type"),
