@@ -191,3 +191,12 @@ def test_broadcast_and_shuffled_appends_agree(spark, sf001):
     large = tables.new_trades(t("trades"), incoming, tables.WRITE_ORDER, broadcast_keys=0)
     assert_same(small, spark_rows(large))
     assert small.count() > 0
+
+
+def test_broadcast_and_shuffled_registrations_agree(spark, sf001):
+    from tests.compare import assert_same, spark_rows
+    from tradewatch.sources.tables import read_table
+    wallets, trades = read_table(spark, sf001, "wallets"), read_table(spark, sf001, "trades")
+    small = tables.register_wallets(wallets, trades)
+    assert_same(small, spark_rows(tables.register_wallets(wallets, trades, broadcast_keys=0)))
+    assert small.count() > 0

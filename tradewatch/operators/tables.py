@@ -84,10 +84,19 @@ def append_trades(stored: DataFrame, history: DataFrame | None, live: DataFrame
     return new_trades(stored, ordered_incoming(history, live), WRITE_ORDER)
 
 
-def register_wallets(wallets: DataFrame, trades: DataFrame) -> DataFrame:
-    """New wallet rows for makers of ``trades`` that ``wallets`` lacks: unscored, not flagged."""
-    makers = trades.select(F.col("maker").alias("address")).filter(F.col("address").isNotNull()).distinct()
-    missing = makers.join(wallets.select("address"), "address", "left_anti")
+def register_wallets(wallets: DataFrame, trades: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """New wallet rows for makers of ``trades`` that ``wallets`` lacks: unscored, not flagged.
+
+    A batch with at most ``broadcast_keys`` makers is broadcast, so the wallets table is only
+    scanned for its address column, never shuffled.
+    """
+    makers = (trades.select(F.col("maker").alias("address")).filter(F.col("address").isNotNull())
+              .distinct().persist(StorageLevel.MEMORY_AND_DISK))
+    if makers.count() <= broadcast_keys:
+        known = wallets.select("address").join(F.broadcast(makers), "address", "left_semi")
+        missing = makers.join(known, "address", "left_anti")
+    else:
+        missing = makers.join(wallets.select("address"), "address", "left_anti")
     return missing.select(
         "address",
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in WALLETS.fields
