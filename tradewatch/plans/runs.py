@@ -139,24 +139,24 @@ def poll_live(store: TableStore, as_of: datetime, cursor: int | None | str = STO
     return written
 
 
-def enrich_deposits(store: TableStore, as_of: datetime, chain: ChainConfig = CHAIN) -> DataFrame:
+def enrich_deposits(store: TableStore, as_of: datetime, chain: ChainConfig = CHAIN, label: str = "enrich") -> DataFrame:
     """Fill pending wallets' first deposits from landed transfer answers; a new wallets snapshot."""
     wallets = store.read("wallets")
     pending = wallets.filter(F.col("first_deposit_at").isNull()).count()
     deposits = enrich.first_deposits(read_transfers(store.read("transfer_pages")), chain)
     started = time.time()
-    written = store.replace("wallets", enrich.enrich_wallets(wallets, deposits), "enrich")
+    written = store.replace("wallets", enrich.enrich_wallets(wallets, deposits), label)
     left = written.filter(F.col("first_deposit_at").isNull()).count()
     done = pending - left
     log.info("enriched %d wallets in %.1fs", done, time.time() - started)
     store.publish(alert_rows(store.spark, as_of, [
         ("info", f"Enriching {pending} wallets without a funding time", None),
-        ("info", f"Enrichment complete: {done} wallets enriched", {"enriched": str(done)})]), "enrich-alerts")
+        ("info", f"Enrichment complete: {done} wallets enriched", {"enriched": str(done)})]), f"{label}-alerts")
     return written
 
 
 def detect_anomalies(store: TableStore, as_of: datetime, config: ForestConfig = FOREST,
-                     scoring: ScoringConfig = SCORING, documented: bool = False) -> DataFrame:
+                     scoring: ScoringConfig = SCORING, documented: bool = False, label: str = "model") -> DataFrame:
     """Model run: features for every maker, forest fit, raw scores, min-max scaling; the scores
     are written into a new wallets snapshot for registered makers. Returns
     ``(maker, anomaly_score, registered)`` as written."""
@@ -178,18 +178,18 @@ def detect_anomalies(store: TableStore, as_of: datetime, config: ForestConfig =
     folder = store.write_result("anomalies", result)
     written = store.spark.read.parquet(folder)
     updates = written.filter("registered").select(F.col("maker").alias("address"), "anomaly_score")
-    store.replace("wallets", tables.merge_wallet_columns(wallets, updates, ["anomaly_score"]), "model")
+    store.replace("wallets", tables.merge_wallet_columns(wallets, updates, ["anomaly_score"]), label)
     high = written.filter(F.col("anomaly_score") >= scoring.model_fires).count()
     events.append(("anomaly_complete", f"Model run complete: {high} wallets at or above {scoring.model_fires}",
                    {"count": str(high)}))
-    store.publish(alert_rows(store.spark, as_of, events), "model-alerts")
+    store.publish(alert_rows(store.spark, as_of, events), f"{label}-alerts")
     features.unpersist()
     raw.unpersist()
     return written
 
 
 def score_all_wallets(store: TableStore, as_of: datetime, config: ScoringConfig = SCORING,
-                      documented: bool = False) -> DataFrame:
+                      documented: bool = False, label: str = "scores") -> DataFrame:
     """Score every registered wallet with trades, write the scores into a new wallets snapshot,
     and publish critical alerts and a completion alert. Returns the score rows as written."""
     trades, wallets = store.read("trades"), store.read("wallets")
@@ -199,7 +199,7 @@ def score_all_wallets(store: TableStore, as_of: datetime, config: ScoringConfig
     written = store.spark.read.parquet(folder)
     merged = tables.merge_wallet_columns(
         wallets, written, ["insider_score", "anomaly_score", "global_score", "flagged", "scored_at"])
-    store.replace("wallets", merged, "scores")
+    store.replace("wallets", merged, label)
     counts = written.agg(F.count(F.lit(1)).alias("total"), F.count_if("flagged").alias("flagged")).first()
     total, flagged = counts["total"], counts["flagged"]
     elapsed = max(time.time() - started, 1e-9)
@@ -208,7 +208,7 @@ def score_all_wallets(store: TableStore, as_of: datetime, config: ScoringConfig
         ("scoring_complete", f"Scoring complete: {flagged} of {total} wallets flagged",
          {"flagged": str(flagged), "scored": str(total)})])
     critical = reports.critical_alerts(written, as_of, config).select("type", "message", "timestamp", "data")
-    store.publish(critical.unionByName(done), "scoring-alerts")
+    store.publish(critical.unionByName(done), f"{label}-alerts")
     return written
 
 

@@ -306,8 +306,8 @@ def rescore_batch(store: TableStore, as_of: datetime, stream: str = "rescore"):
         if batch.isEmpty():
             return
         store.append("trades", batch.select(*schemas.TRADE_COLUMNS), label)
-        runs.enrich_deposits(store, as_of)
-        runs.detect_anomalies(store, as_of)
-        runs.score_all_wallets(store, as_of)
+        runs.enrich_deposits(store, as_of, label=f"{label}-enrich")
+        runs.detect_anomalies(store, as_of, label=f"{label}-model")
+        runs.score_all_wallets(store, as_of, label=f"{label}-scores")
 
     return apply
