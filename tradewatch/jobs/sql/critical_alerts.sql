@@ -1,3 +1,4 @@
+-- One critical alert per flagged wallet with a global score of at least 0.85
 WITH s AS (
   SELECT maker, count(*) AS trade_count, count(DISTINCT condition_id) AS unique_markets,
          coalesce(max(usdc_amount), 0.0) AS max_trade_usdc, coalesce(sum(usdc_amount), 0.0) AS total_usdc,
@@ -42,5 +43,8 @@ WITH s AS (
   FROM v
 )
 SELECT address AS wallet, 'critical' AS type, substr(address, 1, 10) AS short_address,
-       TIMESTAMPTZ '2026-06-01 00:00:00+00' AS "timestamp"
+       printf('%.1f', global_score * 100) AS score_pct,
+       'Critical: wallet ' || substr(address, 1, 10) || ' scored ' || printf('%.1f', global_score * 100) || '%' AS message,
+       TIMESTAMPTZ '2026-06-01 00:00:00+00' AS "timestamp",
+       MAP {'wallet': address, 'score': printf('%.4f', global_score)} AS data
 FROM e WHERE flagged AND global_score >= 0.85
