@@ -13,7 +13,7 @@ from tradewatch.config import (
     SCORING, TRADE_SIZE_FLOOR, TRADE_SIZE_TIERS, WALLET_AGE_FLOOR, WALLET_AGE_TIERS, WALLET_AGE_UNKNOWN,
     ScoringConfig,
 )
-from tradewatch.functions.columns import at_least_tiers, at_most_tiers, days_between_floor, fixed_half_even, round4
+from tradewatch.functions.columns import at_least_tiers, at_most_tiers, days_between_floor, round4
 
 FACTOR_COLUMNS = ["timing_factor", "concentration_factor", "size_factor", "age_factor", "market_factor"]
 
@@ -130,7 +130,8 @@ def _whole(x: Column) -> Column:
 
 
 def verdict_text() -> Column:
-    """A sentence for the verdict class and reasons, quoting trade size and model score."""
+    """A sentence for the verdict class and reasons, quoting trade size and model score; a
+    generic verdict quotes the stored four-decimal score."""
     phrases = F.array_compact(F.array(
         F.when(F.array_contains("reasons", "timing"), F.lit("traded shortly before the market resolved")),
         F.when(F.array_contains("reasons", "concentration"), F.lit("put nearly all volume into one trade")),
@@ -144,7 +145,7 @@ def verdict_text() -> Column:
     ))
     return (F.when(F.col("verdict_class") == "low", F.lit("Normal trading pattern."))
             .when(F.col("verdict_class") == "generic",
-                  F.concat(F.lit("Elevated score of "), fixed_half_even(F.col("global_score"), 2),
+                  F.concat(F.lit("Elevated score of "), F.format_number(F.col("global_score"), 4),
                            F.lit(" without a single dominant signal.")))
             .otherwise(F.concat(
                 F.when(F.col("verdict_class") == "high", F.lit("Highly suspicious: wallet "))
