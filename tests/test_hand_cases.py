@@ -200,3 +200,24 @@ def test_broadcast_and_shuffled_registrations_agree(spark, sf001):
     small = tables.register_wallets(wallets, trades)
     assert_same(small, spark_rows(tables.register_wallets(wallets, trades, broadcast_keys=0)))
     assert small.count() > 0
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("2026-03-04T05:06:07.000Z", dt.datetime(2026, 3, 4, 5, 6, 7, tzinfo=UTC)),
+    ("2026-03-04 05:06:07", dt.datetime(2026, 3, 4, 5, 6, 7, tzinfo=UTC)),
+    ("2026-03-04T05:06:07+00:00", dt.datetime(2026, 3, 4, 5, 6, 7, tzinfo=UTC)),
+    ("2026-03-04T05:06:07.123456-05:00", dt.datetime(2026, 3, 4, 10, 6, 7, 123456, tzinfo=UTC)),
+    ("2026-03-04T05:06:07.5+02:30", dt.datetime(2026, 3, 4, 2, 36, 7, 500000, tzinfo=UTC)),
+    ("not-a-time", None),
+    ("2026-13-04T05:06:07Z", None),
+    ("2026-03-04", None),
+    ("2026-03-04T05:06:07.1234567Z", None),
+    (None, None),
+])
+def test_transfer_times(spark, text, expected):
+    from tradewatch.sources.landed import parse_iso_time
+    got = spark.createDataFrame([(text,)], "t string").select(parse_iso_time(F.col("t")).alias("x")).first()["x"]
+    if expected is None:
+        assert got is None
+    else:
+        assert got.replace(tzinfo=UTC) == expected
