@@ -57,8 +57,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     rows, _ = secret_ledger.scan_history(docs)
     found = F.col("findings")
-    counts = [F.size(F.filter(found, lambda f, kind=kind: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in BASE_KINDS]
+    kinds = F.transform(found, lambda f: f["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     base = F.filter(found, lambda f: f["kind"].isin(*BASE_KINDS))
     return rows.select(F.col("row.doc_id").alias("doc_id"), *counts, F.sha2(_spans(base), 256).alias("base_sha256"),
                        _spans(found).alias("spans"))
