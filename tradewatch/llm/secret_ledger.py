@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.llm.tables import beside_rows, stored
@@ -31,11 +33,15 @@ class Rule:
 
 @dataclass(frozen=True)
 class RuleSet:
-    """``hint`` is a Java pattern that occurs in every text in which a rule can match."""
+    """``hints`` are groups of Java patterns, quick to search for. In every text in which a rule can
+    match, all patterns of at least one group occur."""
 
     version: str
     rules: tuple[Rule, ...]
-    hint: str
+    hints: tuple[tuple[str, ...], ...]
+
+    def hinted(self, text: Column) -> Column:
+        return reduce(or_, [reduce(and_, [text.rlike(pattern) for pattern in group]) for group in self.hints])
 
 
 RULES = RuleSet("1", (
@@ -43,7 +49,12 @@ RULES = RuleSet("1", (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]+", 0, 16),
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 1),
-), r"(?i:password|passwd|secret|token|api_?key)|AKIA[A-Z0-9]{14}|[0-9a-f]{16}|PRIVATE KEY-----")
+), (
+    (r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}""", r"(?i:password|passwd|secret|token|api_?key)"),
+    (r"AKIA[A-Z0-9]{14}",),
+    (r"[0-9a-f]{16}",),
+    (r"PRIVATE KEY-----",),
+))
 
 
 def find_secrets(text: str, rules: RuleSet = RULES) -> list[tuple[str, int, int]]:
@@ -70,15 +81,16 @@ def scan_history(versions: DataFrame, ledger: DataFrame | None = None, text_col:
     """
     spark = versions.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
-    blob = F.unhex(F.sha2(text, 256))
-    blobs = stored(versions.select(blob.alias("blob"), text.rlike(rules.hint).alias("hinted"))
-                   .groupBy("blob").agg(F.max("hinted").alias("hinted")), "blobs")
+    # One row per version, which holds the version itself only if its text may have findings.
+    marked = stored(versions.select(F.unhex(F.sha2(text, 256)).alias("blob"), rules.hinted(text).alias("hinted"),
+                                    F.struct("*").alias("row"))
+                    .select("blob", "hinted", F.when(F.col("hinted"), F.col("row")).alias("row")), "versions")
     if ledger is None:
         ledger = spark.createDataFrame([], LEDGER)
     known = ledger.where(F.col("rules") == rules.version)
-    unseen = blobs.join(known, "blob", "left_anti")
+    unseen = marked.groupBy("blob").agg(F.max("hinted").alias("hinted")).join(known, "blob", "left_anti")
     # One text for each blob: copies meet in their own partition first, so a hot blob moves little.
-    texts = (versions.where(text.rlike(rules.hint)).groupBy(blob.alias("blob")).agg(F.min(text).alias("text"))
+    texts = (marked.where("hinted").groupBy("blob").agg(F.min(F.col("row")[text_col]).alias("text"))
              .join(unseen.where("hinted"), "blob", "left_semi"))
     nothing = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     scanned = beside_rows(texts, "text", lambda t: _scan(t, rules),
@@ -87,10 +99,10 @@ def scan_history(versions: DataFrame, ledger: DataFrame | None = None, text_col:
         scanned.select("row.blob", F.lit(rules.version).alias("rules"), "findings")
         .union(unseen.where("not hinted").select("blob", F.lit(rules.version), nothing)), "ledger")
     findings = additions.union(known.select("blob", "rules", "findings")).where(F.size("findings") > 0)
-    rows = versions.select(F.struct("*").alias("row"), blob.alias("blob"), text.rlike(rules.hint).alias("hinted"))
-    joined = (rows.where("hinted").join(findings.select("blob", "findings"), "blob", "left")
+    joined = (marked.where("hinted").select("row", "blob").join(findings.select("blob", "findings"), "blob", "left")
               .select("row", F.coalesce("findings", nothing).alias("findings")))
-    return joined.union(rows.where("not hinted").select("row", nothing)), additions
+    clean = versions.where(~rules.hinted(text)).select(F.struct("*").alias("row"), nothing)
+    return joined.union(clean), additions
 
 
 def redact(rows: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:

@@ -9,6 +9,7 @@ once and only the letters after it are new.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 from collections.abc import Callable, Iterable
@@ -223,7 +224,11 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
         out: dict[str, list] = {name: [] for name in names}
         for group in _groups(texts):
             split = [encoder.pieces(text) for text in group]
-            encoder.learn(set().union(*split))
+            gc.disable()  # millions of small objects, none of them in cycles
+            try:
+                encoder.learn(set().union(*split))
+            finally:
+                gc.enable()
             for pieces in split:
                 found = [encoder.known[p] for p in pieces]
                 for name in names:
