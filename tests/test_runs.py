@@ -73,4 +73,4 @@ def test_full_refresh_keeps_every_wallet_and_scores_consistently(spark, sf0001):
             assert 0.0 <= r["anomaly_score"] <= 1.0
             assert r["flagged"] == (r["global_score"] >= 0.5)
     types = {r["type"] for r in store.read("alerts").select("type").distinct().collect()}
-    assert {"info", "anomaly_complete", "scoring_complete"} <= types
+    assert {"info", "scoring_complete"} <= types

@@ -152,11 +152,12 @@ def history_load_counts(pages: DataFrame, records: DataFrame) -> DataFrame:
         "has_error")
 
 
-def history_cursor_filter(records: DataFrame, after: datetime | Column) -> DataFrame:
-    """Records whose integer timestamp is strictly after ``after``; others are left out."""
+def history_cursor_filter(records: DataFrame, after: datetime | Column, undated: bool = False) -> DataFrame:
+    """Records whose integer timestamp is strictly after ``after``; others are left out. With
+    ``undated``, records without a readable timestamp stay, so that they can be reported."""
     ts = parse_epoch_seconds(F.col("ts_text"))
     bound = after if isinstance(after, Column) else F.lit(after).cast("timestamp")
-    return records.filter(ts > bound)
+    return records.filter((ts > bound) | ts.isNull() if undated else ts > bound)
 
 
 def cap_pages(pages: DataFrame, kept: DataFrame, cap: int) -> DataFrame:

@@ -42,7 +42,8 @@ def flagged_wallets(wallets: DataFrame, threshold: float = SCORING.threshold, se
     """
     if sort_by not in SORTABLE:
         raise ValueError(f"sort_by must be one of {SORTABLE}")
-    per_page = max(1, min(per_page, MAX_PER_PAGE))
+    if not 1 <= per_page <= MAX_PER_PAGE:
+        raise ValueError(f"per_page must be from 1 to {MAX_PER_PAGE}")
     page = max(1, page)
     candidates = flagged_set(wallets, threshold)
     if search:

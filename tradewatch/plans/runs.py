@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import logging
 import time
-from datetime import datetime, timedelta
-from zoneinfo import ZoneInfo
+from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
+from functools import wraps
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -29,6 +30,17 @@ def _ts(at: datetime):
     return F.lit(at).cast("timestamp")
 
 
+def one_step(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make everything that ``run`` writes to its store take effect together, or nothing of it."""
+
+    @wraps(run)
+    def whole(store: TableStore, *args, **kwargs) -> DataFrame:
+        with store.step():
+            return run(store, *args, **kwargs)
+
+    return whole
+
+
 def write_new_trades(store: TableStore, appended: DataFrame, as_of: datetime, label: str) -> DataFrame:
     """Append new fills to the trade store and its analytic copy, and register new makers."""
     written = store.append("trades", appended, label)
@@ -41,11 +53,10 @@ def write_new_trades(store: TableStore, appended: DataFrame, as_of: datetime, la
 HISTORY_CURSOR = "newest_history_trade"
 
 
-def _aware(store: TableStore, value: datetime | None) -> datetime | None:
-    """A timestamp Spark returned (naive, in the session zone) as an aware datetime."""
-    if value is None or value.tzinfo is not None:
-        return value
-    return value.replace(tzinfo=ZoneInfo(store.spark.conf.get("spark.sql.session.timeZone")))
+def _newest_history(trades: DataFrame) -> datetime | None:
+    """The latest time of a history trade, read as a number so that no time zone plays a part."""
+    micros = trades.filter(F.col("block_number") == 0).agg(F.unix_micros(F.max("traded_at"))).first()[0]
+    return None if micros is None else datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
 
 
 def newest_history_time(store: TableStore) -> datetime | None:
@@ -54,21 +65,21 @@ def newest_history_time(store: TableStore) -> datetime | None:
     if HISTORY_CURSOR in store.state:
         saved = store.state[HISTORY_CURSOR]
         return None if saved is None else datetime.fromisoformat(saved)
-    newest = _aware(store, store.read("trades").filter(F.col("block_number") == 0)
-                    .agg(F.max("traded_at")).first()[0])
+    newest = _newest_history(store.read("trades"))
     store.set_state(HISTORY_CURSOR, None if newest is None else newest.isoformat())
     return newest
 
 
 def remember_history_time(store: TableStore, appended: DataFrame) -> None:
     """Advance the saved newest history trade time past the rows just appended."""
-    newest = _aware(store, appended.filter(F.col("block_number") == 0).agg(F.max("traded_at")).first()[0])
+    newest = _newest_history(appended)
     if newest is None:
         return
     known = newest_history_time(store)
     store.set_state(HISTORY_CURSOR, (max(newest, known) if known else newest).isoformat())
 
 
+@one_step
 def load_history(store: TableStore, as_of: datetime, after: datetime | None = None, cap: int = LOADS.backfill_cap,
                  days: int = LOADS.backfill_days, label: str = "backfill") -> DataFrame:
     """Load landed history pages: resume, cap by whole pages, validate, drop small, append once.
@@ -82,7 +93,7 @@ def load_history(store: TableStore, as_of: datetime, after: datetime | None = No
     if after is None:
         newest = newest_history_time(store)
         after = newest if newest is not None else as_of - timedelta(days=days)
-    records = ingest.history_cursor_filter(read_history_records(pages), after)
+    records = ingest.history_cursor_filter(read_history_records(pages), after, undated=True)
     classified = ingest.classify_history(records).persist(StorageLevel.MEMORY_AND_DISK)
     kept = (classified.filter(F.col("status") == "accepted")
             .withColumn("price", F.col("price_value")).select(*ingest.HISTORY_TRADE_COLUMNS))
@@ -107,6 +118,7 @@ def load_history(store: TableStore, as_of: datetime, after: datetime | None = No
     return written
 
 
+@one_step
 def poll_live(store: TableStore, as_of: datetime, cursor: int | None | str = STORED, skip_gaps: bool = False,
               chain: ChainConfig = CHAIN, label: str = "live") -> DataFrame:
     """One live poll: fill logs after the cursor up to the newest block, appended once each.
@@ -144,14 +156,16 @@ def enrich_deposits(store: TableStore, as_of: datetime, chain: ChainConfig = CHA
     wallets = store.read("wallets")
     pending = wallets.filter(F.col("first_deposit_at").isNull()).count()
     deposits = enrich.first_deposits(read_transfers(store.read("transfer_pages")), chain)
-    started = time.time()
-    written = store.replace("wallets", enrich.enrich_wallets(wallets, deposits), label)
-    left = written.filter(F.col("first_deposit_at").isNull()).count()
-    done = pending - left
-    log.info("enriched %d wallets in %.1fs", done, time.time() - started)
     store.publish(alert_rows(store.spark, as_of, [
-        ("info", f"Enriching {pending} wallets without a funding time", None),
-        ("info", f"Enrichment complete: {done} wallets enriched", {"enriched": str(done)})]), f"{label}-alerts")
+        ("info", f"Enriching {pending} wallets without a funding time", None)]), f"{label}-start")
+    started = time.time()
+    with store.step():
+        written = store.replace("wallets", enrich.enrich_wallets(wallets, deposits), label)
+        left = written.filter(F.col("first_deposit_at").isNull()).count()
+        done = pending - left
+        log.info("enriched %d wallets in %.1fs", done, time.time() - started)
+        store.publish(alert_rows(store.spark, as_of, [
+            ("info", f"Enrichment complete: {done} wallets enriched", {"enriched": str(done)})]), f"{label}-end")
     return written
 
 
@@ -165,29 +179,31 @@ def detect_anomalies(store: TableStore, as_of: datetime, config: ForestConfig =
     features = stats.wallet_features(trades, wallets, as_of, documented).persist(StorageLevel.MEMORY_AND_DISK)
     n = features.count()
     log.info("built features of %d makers in %.1fs", n, time.time() - started)
-    events = [("info", f"Features built for {n} wallets", None)]
+    store.publish(alert_rows(store.spark, as_of, [("info", f"Features built for {n} wallets", None)]), f"{label}-built")
     started = time.time()
     fitted = forest.fit_isolation_forest(features, config, n)
     raw = forest.isolation_scores(features, fitted, n, config).persist(StorageLevel.MEMORY_AND_DISK)
     scaled = forest.normalize_anomaly(raw)
     log.info("fitted and applied the forest in %.1fs", time.time() - started)
-    events.append(("info", f"Isolation forest fitted on {n} wallets", None))
     registered = wallets.select(F.col("address").alias("maker"), F.lit(True).alias("registered"))
     result = (scaled.join(registered, "maker", "left")
               .select("maker", "anomaly_score", F.coalesce("registered", F.lit(False)).alias("registered")))
     folder = store.write_result("anomalies", result)
     written = store.spark.read.parquet(folder)
     updates = written.filter("registered").select(F.col("maker").alias("address"), "anomaly_score")
-    store.replace("wallets", tables.merge_wallet_columns(wallets, updates, ["anomaly_score"]), label)
     high = written.filter(F.col("anomaly_score") >= scoring.model_fires).count()
-    events.append(("anomaly_complete", f"Model run complete: {high} wallets at or above {scoring.model_fires}",
-                   {"count": str(high)}))
-    store.publish(alert_rows(store.spark, as_of, events), f"{label}-alerts")
+    with store.step():
+        store.replace("wallets", tables.merge_wallet_columns(wallets, updates, ["anomaly_score"]), label)
+        store.publish(alert_rows(store.spark, as_of, [
+            ("info", f"Isolation forest fitted on {n} wallets", None),
+            ("info", f"Model run complete: {high} wallets at or above {scoring.model_fires}",
+             {"count": str(high)})]), f"{label}-alerts")
     features.unpersist()
     raw.unpersist()
     return written
 
 
+@one_step
 def score_all_wallets(store: TableStore, as_of: datetime, config: ScoringConfig = SCORING,
                       documented: bool = False, label: str = "scores") -> DataFrame:
     """Score every registered wallet with trades, write the scores into a new wallets snapshot,

@@ -3,8 +3,9 @@
 Each table is a list of Parquet folders: the given input plus any batches appended since. Every
 change is written to a new folder under the run's folder; a table's folder list moves to it only
 after the write succeeds, so a failed step leaves the earlier state whole, and no run ever
-overwrites a folder a plan is still reading. The folder lists and the live cursor are saved in a
-small JSON file beside the tables, so a later run can resume.
+overwrites a folder a plan is still reading. All changes made in one ``step`` take effect together:
+the folder lists and the saved state are written at its end, through Spark, as one more row of a
+small manifest beside the tables. A later run resumes from the newest row.
 """
 
 from __future__ import annotations
@@ -12,10 +13,15 @@ from __future__ import annotations
 import json
 import logging
 import os
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +31,7 @@ from tradewatch.sources.tables import table_path
 log = logging.getLogger("tradewatch")
 
 TRADE_DATE = "trade_date"
+MANIFEST = "version long, saved string"
 
 
 @dataclass
@@ -37,17 +44,20 @@ class TableStore:
     tables: dict[str, list[str]] = field(default_factory=dict)
     state: dict[str, object] = field(default_factory=dict)
     _seq: int = 0
+    _version: int = 0
+    _depth: int = 0
+    _lock: threading.RLock = field(default_factory=threading.RLock)
 
     @classmethod
     def open(cls, spark: SparkSession, base_dir: str | None, work_dir: str,
              empty: tuple[str, ...] = ()) -> "TableStore":
         """A store over the tables of ``base_dir``; tables named in ``empty`` start with no rows."""
         store = cls(spark, base_dir, work_dir)
-        manifest = f"{work_dir}/_tables.json"
-        if os.path.exists(manifest):
-            with open(manifest) as fh:
-                saved = json.load(fh)
+        newest = store._newest_version()
+        if newest:
+            saved = json.loads(newest["saved"])
             store.tables, store.state, store._seq = saved["tables"], saved["state"], saved["seq"]
+            store._version = newest["version"]
             return store
         for name in schemas.TABLES:
             path = table_path(base_dir, name) if base_dir else None
@@ -65,17 +75,16 @@ class TableStore:
     def _read(self, name: str, schema: T.StructType, folders: list[str] | None = None) -> DataFrame:
         cols = [f.name for f in schema.fields]
         folders = self.tables.get(name, []) if folders is None else folders
-        parts = [self.spark.read.schema(schema).parquet(p).select(*cols) for p in folders]
-        if not parts:
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        # One scan for all folders; they are searched for files because only some have date folders.
+        return (self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+                .select(*cols))
 
     def _new_folder(self, name: str, label: str) -> str:
         self._seq += 1
-        return f"{self.work_dir}/{name}/{self._seq:05d}-{label}"
+        # The last part keeps clear of folders that a run left behind when it was cut off.
+        return f"{self.work_dir}/{name}/{self._seq:05d}-{label}-{uuid.uuid4().hex[:8]}"
 
     def replace(self, name: str, rows: DataFrame, label: str) -> DataFrame:
         """Write a full new version of ``name`` and make it current; returns the written rows."""
@@ -97,11 +106,11 @@ class TableStore:
         cols = [f.name for f in schemas.TABLES[name].fields]
         out = rows.select(*cols)
         if name in ("trades", "trade_versions"):
-            # Range-partitioning on (date, maker) writes each date into few files, splits a busy
-            # date over several tasks, and sorts files by maker so row groups can be skipped.
+            # Range-partitioning on (date, maker, hash) writes each date into few files, splits busy
+            # dates and makers over several tasks, and sorts by maker so row groups can be skipped.
             dated = out.withColumn(TRADE_DATE, F.to_date("traded_at"))
             if not clustered:
-                dated = dated.repartitionByRange(TRADE_DATE, "maker")
+                dated = dated.repartitionByRange(TRADE_DATE, "maker", "tx_hash")
             (dated.sortWithinPartitions(TRADE_DATE, "maker")
              .write.mode("errorifexists").partitionBy(TRADE_DATE).parquet(folder))
         else:
@@ -140,15 +149,46 @@ class TableStore:
         rows.write.mode("errorifexists").parquet(folder)
         return folder
 
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Make all changes inside take effect together at the end, or not at all if one fails.
+
+        Steps may be nested; the outermost one counts. Streams that share a store take turns.
+        """
+        with self._lock:
+            before = {name: list(folders) for name, folders in self.tables.items()}, dict(self.state)
+            self._depth += 1
+            try:
+                yield
+                if self._depth == 1:
+                    self._save()
+            except BaseException:
+                self.tables, self.state = before
+                raise
+            finally:
+                self._depth -= 1
+
     def commit(self) -> None:
-        """Save the table folder lists and state atomically beside the tables."""
-        if "://" in self.work_dir:
-            return
-        os.makedirs(self.work_dir, exist_ok=True)
-        tmp = f"{self.work_dir}/_tables.json.tmp"
-        with open(tmp, "w") as fh:
-            json.dump({"tables": self.tables, "state": self.state, "seq": self._seq}, fh)
-        os.replace(tmp, f"{self.work_dir}/_tables.json")
+        """Save a change now, unless a step will save it."""
+        with self._lock:
+            if not self._depth:
+                self._save()
+
+    def _save(self) -> None:
+        saved = json.dumps({"tables": self.tables, "state": self.state, "seq": self._seq})
+        (self.spark.range(1, numPartitions=1)
+         .select(F.lit(self._version + 1).cast("long").alias("version"), F.lit(saved).alias("saved"))
+         .write.mode("append").json(f"{self.work_dir}/manifest"))
+        self._version += 1
+
+    def _newest_version(self) -> Row | None:
+        try:
+            return (self.spark.read.schema(MANIFEST).json(f"{self.work_dir}/manifest")
+                    .orderBy(F.desc("version")).first())
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def set_state(self, key: str, value: object) -> None:
         self.state[key] = value

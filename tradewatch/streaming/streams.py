@@ -3,7 +3,7 @@ stored trades and alerts.
 
 Every job reads its input folder as a file stream with an explicit schema, keeps its progress in
 a checkpoint folder, and applies each micro-batch in ``foreachBatch``. A batch's writes go to new
-folders of the store and the batch id is recorded after them, so a batch replayed after a restart
+folders of the store and the batch id is saved together with them, so a batch replayed after a restart
 is recognised and skipped: nothing is lost or written twice. Running totals live in Spark's
 state store; bounded lists (the newest alerts and feed lines) live in small tables.
 """
@@ -33,24 +33,25 @@ DRAIN = {"availableNow": True}
 
 def read_stream(spark: SparkSession, folder: str, pattern: str, table: str,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Files of ``table`` landing in ``folder`` (names matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(schemas.TABLES[table]).option("pathGlobFilter", pattern)
+    """``table`` as a stream: files, or folders of part files, that land in ``folder`` under names
+    matching ``pattern``."""
+    reader = spark.readStream.schema(schemas.TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _once(store: TableStore, stream: str, apply: Callable[[DataFrame, int], None]):
     """Wrap a batch function so each batch id takes effect once, even when replayed."""
-    key = f"{stream}_batches"
+    key = f"{stream}_last_batch"
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        done = store.state.get(key, [])
-        if batch_id in done:
-            log.info("%s batch %d already applied", stream, batch_id)
-            return
-        apply(batch, batch_id)
-        store.set_state(key, [*done, batch_id])
+        with store.step():  # the batch's writes and its id are saved together
+            if batch_id <= store.state.get(key, -1):
+                log.info("%s batch %d already applied", stream, batch_id)
+                return
+            apply(batch, batch_id)
+            store.set_state(key, batch_id)
 
     return run
 
