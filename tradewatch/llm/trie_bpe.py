@@ -70,11 +70,13 @@ class TrieEncoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.longest = max(len(t.removesuffix(vocabulary.suffix)) for t in vocabulary.ids)
         self.inner = {t: i for t, i in vocabulary.ids.items() if not t.endswith(vocabulary.suffix)}
         self.final = {t.removesuffix(vocabulary.suffix): i for t, i in vocabulary.ids.items()
                       if t.endswith(vocabulary.suffix)}
         self.apart: dict[int, bool] = {}
+        self.reach: dict[str, int] = {}
+        for token in [*self.inner, *self.final]:
+            self.reach[token[-4:]] = max(self.reach.get(token[-4:], 3), len(token))
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int, int]]:
         """The tokens that stood at one end of ``token`` while it was built, latest first, each with
@@ -105,7 +107,9 @@ class TrieEncoder:
     def _last(self, word: str, end: int, states: list[int], tokens: dict[str, int]) -> int:
         """The last token of the encoding of ``word[:end]``, given those of all shorter prefixes."""
         apart = self.apart
-        for start in range(max(0, end - self.longest), end):
+        # No token that ends in these four letters is longer than their reach.
+        longest = self.reach.get(word[end - 4:end], 3) if end > 3 else end
+        for start in range(max(0, end - longest), end):
             token = tokens.get(word[start:end])
             if token is None:
                 continue
@@ -156,7 +160,7 @@ class TextEncoder:
         self.trie = TrieEncoder(vocabulary)
         self.letters = byte_letters()
         self.names = {i: t for t, i in vocabulary.ids.items()} | {i: t for t, i in vocabulary.special.items()}
-        self.pattern = regex.compile(vocabulary.split)
+        self.pattern = regex.compile(rf"\n|{vocabulary.split}")
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
         self.special_ids = vocabulary.special
         self.normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
@@ -182,20 +186,30 @@ class TextEncoder:
         new = pieces - self.known.keys()
         if len(self.known) + len(new) > self.remembered:
             self.older, self.known, new = self.known, {}, pieces
-        split, words = {}, set()
+        unmet = []
         for piece in new:
             if piece in self.older:
                 self.known[piece] = self.older[piece]
             elif piece in self.special_ids:
                 self._remember(piece, [self.special_ids[piece]])
             else:
-                split[piece] = found = [
-                    w if w.isascii() and w.isprintable() else "".join([self.letters[b] for b in w.encode()])
-                    for w in self.pattern.findall(self.normal.normalize_str(piece))]
-                words.update(found)
-        encoded = self.trie.encode(words)
-        for piece, found in split.items():
-            self._remember(piece, encoded[found[0]] if len(found) == 1 else [i for w in found for i in encoded[w]])
+                unmet.append(piece)
+        if not unmet:
+            return
+        # All pieces go through the normaliser and the pattern as one text, a line for each.
+        found = self.pattern.findall(self.normal.normalize_str("\n".join(unmet)))
+        spelled = {w: w if w.isascii() and w.isprintable() else "".join([self.letters[b] for b in w.encode()])
+                   for w in set(found) if w != "\n"}
+        encoded = self.trie.encode(set(spelled.values()))
+        encoded = {w: encoded[letters] for w, letters in spelled.items()}
+        lines, ids = iter(unmet), []
+        for word in found:
+            if word == "\n":
+                self._remember(next(lines), ids)
+                ids = []
+            else:
+                ids = ids + encoded[word] if ids else encoded[word]
+        self._remember(next(lines), ids)
 
     def _remember(self, word: str, ids: list[int]) -> None:
         self.known[word] = (len(ids), " ".join(map(str, ids)), " ".join([self.names[i] for i in ids]))
