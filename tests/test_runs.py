@@ -3,6 +3,9 @@ writes, and the full refresh keeps every wallet."""
 
 from __future__ import annotations
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, spark_rows
@@ -74,3 +77,15 @@ def test_full_refresh_keeps_every_wallet_and_scores_consistently(spark, sf0001):
             assert r["flagged"] == (r["global_score"] >= 0.5)
     types = {r["type"] for r in store.read("alerts").select("type").distinct().collect()}
     assert {"info", "scoring_complete"} <= types
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/New_York"])
+def test_history_cursor_ignores_the_local_time_zone(spark, sf001, monkeypatch, zone):
+    store = open_store(spark, sf001, "test-zone")
+    newest = store.read("trades").where("block_number = 0").selectExpr("unix_micros(max(traded_at))").first()[0]
+    with monkeypatch.context() as patch:
+        patch.setenv("TZ", zone)
+        time.tzset()
+        found = runs.newest_history_time(store)
+    time.tzset()
+    assert round(found.timestamp() * 1_000_000) == newest
