@@ -37,7 +37,7 @@ def canon(v):
         return bool(v)
     if isinstance(v, int | np.integer):
         return int(v)
-    if isinstance(v, pd.Timestamp | dt.datetime):
+    if isinstance(v, pd.Timestamp | dt.date):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)

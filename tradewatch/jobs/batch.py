@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT_AS_OF, LOADS, SCORING
-from tradewatch.operators import enrich, forest, ingest, reports, rules, stats, tables
+from tradewatch.operators import backtest, enrich, forest, ingest, reports, rules, stats, tables
 from tradewatch.plans.runs import score_frame
 from tradewatch.sources.landed import read_history_records as flatten_history
 from tradewatch.sources.landed import read_transfers as flatten_transfers
@@ -117,13 +117,6 @@ def new_block_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- store changes
 
 
-def append_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows an idempotent append of all landed history and live fills adds to the store."""
-    history = ingest.drop_small_trades(ingest.normalize_history(_records(spark, data_dir)))
-    live = ingest.normalize_live(_t(spark, data_dir, "chain_logs"), _t(spark, data_dir, "chain_blocks"))
-    return tables.append_trades(_t(spark, data_dir, "trades"), history, live)
-
-
 def register_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Makers of stored trades missing from wallets, as new unscored wallets."""
     return tables.register_wallets(_t(spark, data_dir, "wallets"), _t(spark, data_dir, "trades"))
@@ -322,3 +315,22 @@ def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical, live and system dashboard feeds."""
     return reports.activity_feed(_t(spark, data_dir, "trades"), _t(spark, data_dir, "alerts"))
+
+
+def wallet_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the watched market maker, looked up by its address typed in capitals."""
+    watched = _t(spark, data_dir, "watchlist").filter(F.col("label") == "market-maker bot, long history")
+    typed = watched.agg(F.min("address")).first()[0] or ""
+    return reports.wallet_lookup(_t(spark, data_dir, "trades"), _t(spark, data_dir, "wallets"), typed.upper())
+
+
+def flagged_market_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, the volume of flagged wallets, and its part in the last 48 hours."""
+    return reports.flagged_market_activity(_t(spark, data_dir, "trades"), _t(spark, data_dir, "wallets"),
+                                           _t(spark, data_dir, "markets"))
+
+
+def backtest_first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per wallet, the day on which the documented rules would first have fired."""
+    return backtest.first_alerts(_t(spark, data_dir, "trades"), _t(spark, data_dir, "wallets"),
+                                 _t(spark, data_dir, "markets"))

@@ -4,13 +4,15 @@ session's shared folder for everything it writes, runs, and returns its result a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT_AS_OF
-from tradewatch.operators import reports, tables
+from tradewatch.operators import ingest, reports, tables
 from tradewatch.plans import runs
 from tradewatch.plans.store import TableStore
 from tradewatch.schemas import WALLET_COLUMNS
 from tradewatch.session import new_run_dir
+from tradewatch.sources.landed import read_history_records
 
 AS_OF = DEFAULT_AS_OF
 
@@ -74,3 +76,51 @@ def upgrade_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     store = open_store(spark, data_dir, "upgrade")
     upgraded = tables.upgrade_wallets(store.read("wallets"), store.read("old_wallets"))
     return store.replace("wallets", upgraded, "upgrade")
+
+
+def upgrade_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine first-layout trade rows with the current ones; written to a new folder."""
+    store = open_store(spark, data_dir, "upgrade-trades")
+    return store.replace("trades", tables.upgrade_trades(store.read("trades"), store.read("old_trades")), "upgrade")
+
+
+def append_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append all landed history and live fills to the trade store once; the rows added."""
+    store = open_store(spark, data_dir, "append")
+    history = ingest.accepted_history(read_history_records(store.read("history_pages")))
+    live = ingest.normalize_live(store.read("chain_logs"), store.read("chain_blocks"))
+    return store.append("trades", tables.append_trades(store.read("trades"), history, live), "append")
+
+
+def poll_live_gap_skip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One live poll that jumps over a long gap to the latest blocks; the appended trades."""
+    return runs.poll_live(open_store(spark, data_dir, "poll-gap"), AS_OF, skip_gaps=True)
+
+
+def poll_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live loop's whole cycle: poll, then enrich, refit and rescore; the final wallets table."""
+    return runs.poll_and_rescore(open_store(spark, data_dir, "cycle"), AS_OF)
+
+
+def run_pipeline_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model, then rules, over the stored tables; the final wallets table."""
+    return runs.run_pipeline(open_store(spark, data_dir, "pipeline-score"), AS_OF, "score")
+
+
+def run_pipeline_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill pending first deposits only; the new wallets table, with the number of wallets filled."""
+    store = open_store(spark, data_dir, "pipeline-enrich")
+    pending = store.read("wallets").filter("first_deposit_at IS NULL").count()
+    wallets = runs.run_pipeline(store, AS_OF, "enrich")
+    left = wallets.filter("first_deposit_at IS NULL").count()
+    return wallets.withColumn("enriched_count", F.lit(pending - left).cast("long"))
+
+
+def repair_market_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give stored trades with an unknown market their real one; all trades."""
+    return runs.repair_market_ids(open_store(spark, data_dir, "repair"), AS_OF)
+
+
+def reconcile_analytic_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between stored trades and their analytic copy, whose missing fills are added."""
+    return runs.reconcile_analytic_copy(open_store(spark, data_dir, "reconcile"), AS_OF)

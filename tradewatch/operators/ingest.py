@@ -45,6 +45,13 @@ def parse_epoch_seconds(text: Column) -> Column:
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 
+def record_key(record_id: Column) -> list[Column]:
+    """``tx_hash`` and ``log_index`` of a history record id: hash, '_', position ('0' if absent)."""
+    position = F.split_part(record_id, F.lit("_"), F.lit(2))
+    return [F.substring_index(record_id, "_", 1).alias("tx_hash"),
+            F.when(F.instr(record_id, "_") > 0, position).otherwise(F.lit("0")).alias("log_index")]
+
+
 def classify_history(records: DataFrame, min_usdc: float = LOADS.min_history_usdc,
                      documented: bool = False) -> DataFrame:
     """History records with their trade fields parsed and a ``status`` column.
@@ -75,14 +82,13 @@ def classify_history(records: DataFrame, min_usdc: float = LOADS.min_history_usd
               .otherwise("accepted"))
     valid = (price_ok & size_ok & F.col("maker_id").isNotNull() & F.col("taker_id").isNotNull()
              & F.col("_ts").isNotNull() & F.col("id").isNotNull())
-    has_sep = F.instr(F.col("id"), "_") > 0
-    after_sep = F.expr("substr(id, instr(id, '_') + 1)")
+    tx_hash, log_index = record_key(F.col("id"))
     return (parsed
             .withColumn("usdc_amount", usdc)
             .withColumn("status", status)
             .withColumn("valid", valid)
-            .withColumn("tx_hash", F.substring_index(F.col("id"), "_", 1))
-            .withColumn("log_index", F.when(has_sep, F.substring_index(after_sep, "_", 1)).otherwise(F.lit("0")))
+            .withColumn("tx_hash", tx_hash)
+            .withColumn("log_index", log_index)
             .withColumn("maker", F.lower("maker_id"))
             .withColumn("taker", F.lower("taker_id"))
             .withColumn("condition_id", F.col("market_id") if documented else F.lit("0"))

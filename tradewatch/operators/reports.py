@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewatch.config import SCORING, ScoringConfig
-from tradewatch.functions.columns import fixed_half_even, round_half_up, short_address, shown_price, usd_text
+from tradewatch.functions.columns import (
+    MICROS_PER_HOUR, fixed_half_even, round_half_up, safe_ratio, short_address, shown_price, usd_text,
+)
 from tradewatch.operators.ordering import global_positions, top_positions
 from tradewatch.operators.rules import FACTOR_COLUMNS, blend_scores, explain, factor_columns
 from tradewatch.operators.stats import wallet_stats
@@ -65,6 +67,35 @@ def _band(score: Column, high: float, medium: float) -> Column:
             .when(score >= high, F.lit("high")).when(score >= medium, F.lit("medium")).otherwise(F.lit("low")))
 
 
+def flagged_market_activity(trades: DataFrame, wallets: DataFrame, markets: DataFrame,
+                            late_hours: int = 48, threshold: float = SCORING.threshold) -> DataFrame:
+    """Per known market, its volume, the part traded by flagged wallets, and how much of that fell
+    within ``late_hours`` before the market's end.
+
+    Trades are first summed per market and maker, so a busy market or maker reaches the later
+    steps as few rows, and distinct wallets are a plain count.
+    """
+    lead = F.unix_micros("end_time") - F.unix_micros("traded_at")
+    late = (lead >= 0) & (lead < F.lit(late_hours * MICROS_PER_HOUR))
+    per_maker = (trades.filter(F.col("condition_id") != "0")
+                 .select("condition_id", "maker", "usdc_amount", "traded_at")
+                 .join(markets.select("condition_id", "end_time"), "condition_id", "left")
+                 .groupBy("condition_id", "maker")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.sum("usdc_amount").alias("usdc"),
+                      F.sum(F.when(late, F.col("usdc_amount"))).alias("late_usdc")))
+    flagged = flagged_set(wallets, threshold).select(F.col("address").alias("maker"), F.lit(True).alias("hit"))
+    zero = F.lit(0.0)
+    per_market = (per_maker.join(flagged, "maker", "left").groupBy("condition_id")
+                  .agg(F.sum("rows").alias("trade_count"),
+                       F.coalesce(F.sum("usdc"), zero).alias("total_usdc"),
+                       F.count("hit").alias("flagged_wallets"),
+                       F.coalesce(F.sum(F.when(F.col("hit"), F.col("usdc"))), zero).alias("flagged_usdc"),
+                       F.coalesce(F.sum(F.when(F.col("hit"), F.col("late_usdc"))), zero).alias("late_flagged_usdc")))
+    return per_market.join(markets, "condition_id", "left").select(
+        "condition_id", "question", "end_time", "trade_count", "total_usdc", "flagged_wallets", "flagged_usdc",
+        safe_ratio(F.col("flagged_usdc"), F.col("total_usdc")).alias("flagged_share"), "late_flagged_usdc")
+
+
 def classify_signals(wallets: DataFrame, config: ScoringConfig = SCORING) -> DataFrame:
     """Which detectors fired (rules at insider >= 0.65, model at anomaly >= 0.85) and the
     severity bands of lists (0.85 / 0.65), profiles (0.8 / 0.5) and the model view (0.85 / 0.5)."""
@@ -350,7 +381,21 @@ def wallet_profiles(trades: DataFrame, wallets: DataFrame, watchlist: DataFrame,
     from its newest ``n`` trades (timing at the lookup constant, model score 0), and the ledger."""
     watched = watch_addresses(watchlist).select("address")
     stored = wallets.join(watched, "address", "left_semi")
-    recent = newest_trades(trades, stored.select("address"), n)
+    return _profiles(stored, newest_trades(trades, stored.select("address"), n), config)
+
+
+def wallet_lookup(trades: DataFrame, wallets: DataFrame, typed: str, n: int = 200,
+                  config: ScoringConfig = SCORING) -> DataFrame:
+    """The profile (see :func:`wallet_profiles`) of the one wallet whose address is ``typed`` in any
+    case, or no row. The address is a literal filter on both tables, so the scans skip the rest."""
+    address = F.lit(typed.lower())
+    mine = trades.filter(F.col("maker") == address)
+    return _profiles(wallets.filter(F.col("address") == address),
+                     top_positions(mine, trade_order(), n, "position", partition_by=["maker"]), config)
+
+
+def _profiles(stored: DataFrame, recent: DataFrame, config: ScoringConfig) -> DataFrame:
+    """Profiles of the wallets ``stored`` from their newest trades, numbered by ``position``."""
     stats = wallet_stats(recent).withColumnRenamed("maker", "address")
     ledger_rows = recent.select(F.col("maker").alias("address"), "position", "tx_hash", "condition_id",
                                 "usdc_amount", shown_price(F.col("price")).alias("price"), "traded_at")

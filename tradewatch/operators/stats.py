@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.config import ENTRY_TIMING_FLOOR, ENTRY_TIMING_TIERS
@@ -108,6 +108,15 @@ def market_concentration(trades: DataFrame) -> DataFrame:
     return market_concentration_from(maker_markets(trades))
 
 
+def timing_tier(end_time: Column, traded_at: Column) -> Column:
+    """Timing tier of one trade by its lead, the time from the trade to its market's end."""
+    lead = F.unix_micros(end_time) - F.unix_micros(traded_at)
+    tier = F.lit(ENTRY_TIMING_FLOOR)
+    for hours, factor in reversed(ENTRY_TIMING_TIERS):
+        tier = F.when((lead >= 0) & (lead < F.lit(hours * MICROS_PER_HOUR)), F.lit(factor)).otherwise(tier)
+    return tier
+
+
 def entry_timing(trades: DataFrame, markets: DataFrame) -> DataFrame:
     """Per maker, the strongest timing tier over its trades.
 
@@ -120,12 +129,8 @@ def entry_timing(trades: DataFrame, markets: DataFrame) -> DataFrame:
     joined = (trades.filter(F.col("maker").isNotNull())
               .select("maker", "condition_id", "traded_at")
               .join(ends, "condition_id", "left"))
-    lead = F.unix_micros("end_time") - F.unix_micros("traded_at")
-    tier = F.lit(ENTRY_TIMING_FLOOR)
-    for hours, factor in reversed(ENTRY_TIMING_TIERS):
-        tier = F.when((lead >= 0) & (lead < F.lit(hours * MICROS_PER_HOUR)), F.lit(factor)).otherwise(tier)
-    tier = F.when(lead.isNull(), F.lit(ENTRY_TIMING_FLOOR)).otherwise(tier)
-    return joined.groupBy("maker").agg(F.max(tier).alias("timing_factor"))
+    return joined.groupBy("maker").agg(
+        F.max(timing_tier(F.col("end_time"), F.col("traded_at"))).alias("timing_factor"))
 
 
 FEATURE_COLUMNS = ["trade_count", "unique_markets", "max_trade", "total_volume", "avg_trade",

@@ -128,10 +128,14 @@ def upgrade_wallets(wallets: DataFrame, old_wallets: DataFrame) -> DataFrame:
     return wallets.select(*WALLET_COLUMNS).unionByName(missing, allowMissingColumns=True).select(*WALLET_COLUMNS)
 
 
-def upgrade_trades(trades: DataFrame) -> DataFrame:
-    """Trade rows of the first layout, whose ``log_index`` was an integer, in the current types."""
-    return trades.select(*[F.col(c).cast("string").alias(c) if c == "log_index" else F.col(c)
-                           for c in TRADE_COLUMNS])
+def upgrade_trades(trades: DataFrame, old_trades: DataFrame) -> DataFrame:
+    """Current trades plus first-layout rows, whose ``log_index`` was an integer, under new keys.
+
+    A current trade wins over an old row with the same key.
+    """
+    old = old_trades.withColumn("log_index", F.col("log_index").cast("string")).select(*TRADE_COLUMNS)
+    missing = old.join(trades.select(*TRADE_KEY), TRADE_KEY, "left_anti")
+    return trades.select(*TRADE_COLUMNS).unionByName(missing)
 
 
 def latest_trade_versions(versions: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from datetime import datetime, timedelta, timezone
 from functools import wraps
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradewatch.config import CHAIN, FOREST, LOADS, SCORING, ChainConfig, ForestConfig, ScoringConfig
-from tradewatch.operators import enrich, forest, ingest, reports, rules, stats, tables
+from tradewatch.operators import enrich, forest, ingest, repair, reports, rules, stats, tables
 from tradewatch.plans.store import TableStore, alert_rows
 from tradewatch.schemas import TRADE_COLUMNS, WALLET_COLUMNS
 from tradewatch.sources.landed import read_history_records, read_transfers
@@ -118,6 +118,9 @@ def load_history(store: TableStore, as_of: datetime, after: datetime | None = No
     return written
 
 
+POLLED_FILLS = "last_poll_fills"  # fills the last poll could load, whether stored before or not
+
+
 @one_step
 def poll_live(store: TableStore, as_of: datetime, cursor: int | None | str = STORED, skip_gaps: bool = False,
               chain: ChainConfig = CHAIN, label: str = "live") -> DataFrame:
@@ -130,11 +133,15 @@ def poll_live(store: TableStore, as_of: datetime, cursor: int | None | str = STO
     blocks = store.read("chain_blocks")
     head = blocks.agg(F.max("block_number")).first()[0]
     if head is None:
+        store.set_state(POLLED_FILLS, 0)
         return store.read("trades").limit(0)
     if cursor == STORED:
         cursor = store.state.get("last_trade_block")
         if cursor is None:
-            cursor = store.read("trades").agg(F.max("block_number")).first()[0]
+            stored = store.read("trades")
+            if skip_gaps:  # history trades have block 0, which says nothing about a gap
+                stored = stored.filter("block_number > 0")
+            cursor = stored.agg(F.max("block_number")).first()[0]
     logs = ingest.new_block_logs(store.read("chain_logs"), head, cursor, skip_gaps)
     fills = ingest.live_fills(logs, blocks, chain).persist(StorageLevel.MEMORY_AND_DISK)
     store.append("log_rejects", fills.filter(F.col("reason").isNotNull())
@@ -144,6 +151,7 @@ def poll_live(store: TableStore, as_of: datetime, cursor: int | None | str = STO
     written = write_new_trades(store, appended, as_of, label)
     count = written.count()
     store.set_state("last_trade_block", int(head))
+    store.set_state(POLLED_FILLS, incoming.count())
     if count:
         store.publish(alert_rows(store.spark, as_of, [
             ("live_trade", f"Loaded {count} live trades up to block {head}", {"count": str(count)})]), f"{label}-alert")
@@ -252,6 +260,55 @@ def rescore_all(store: TableStore, as_of: datetime) -> DataFrame:
     return score_all_wallets(store, as_of)
 
 
+def poll_and_rescore(store: TableStore, as_of: datetime) -> DataFrame:
+    """One cycle of the live loop: poll, and after a poll that read fills, enrich, refit the model and
+    rescore everyone. Returns the final wallets table."""
+    poll_live(store, as_of)
+    count = store.state[POLLED_FILLS]
+    if count:
+        store.publish(alert_rows(store.spark, as_of, [
+            ("info", f"Rescoring after {count} new fills", {"count": str(count)})]), "cycle-start")
+        run_pipeline(store, as_of, "enrich")
+        run_pipeline(store, as_of, "score")
+        store.publish(alert_rows(store.spark, as_of, [
+            ("info", f"Rescored after {count} new fills", {"count": str(count)})]), "cycle-end")
+    return store.read("wallets").select(*WALLET_COLUMNS)
+
+
+@one_step
+def repair_market_ids(store: TableStore, as_of: datetime, label: str = "repair") -> DataFrame:
+    """Fill in unknown markets of stored trades, write a new snapshot and report the numbers."""
+
+    def unknown() -> Row:
+        return store.read("trades").filter(repair.market_unknown()).agg(
+            F.count_if(F.col("block_number") > 0).alias("live"),
+            F.count_if(F.col("block_number") == 0).alias("history"), F.count(F.lit(1)).alias("total")).first()
+
+    before = unknown()
+    written = store.replace("trades", repair.repair_market_ids(
+        store.read("trades"), store.read("outcome_tokens"), read_history_records(store.read("history_pages"))), label)
+    left = unknown()
+    found = {"tokens": before["live"] - left["live"], "history": before["history"] - left["history"],
+             "unknown": left["total"]}
+    store.publish(alert_rows(store.spark, as_of, [
+        ("info", "Markets repaired: {tokens} from tokens, {history} from history, {unknown} left unknown".format(**found),
+         {name: str(n) for name, n in found.items()})]), f"{label}-alert")
+    return written
+
+
+@one_step
+def reconcile_analytic_copy(store: TableStore, as_of: datetime, label: str = "reconcile") -> DataFrame:
+    """Report where the analytic copy departs from the stored trades, and append the fills it lacks."""
+    trades = store.read("trades")
+    folder = store.write_result("differences", repair.reconcile_analytic_copy(trades, store.read("trade_versions")))
+    written = store.spark.read.parquet(folder)
+    store.append("trade_versions", tables.analytic_rows(repair.missing_fills(trades, written), _ts(as_of)), label)
+    found = {r["status"]: str(r["count"]) for r in written.groupBy("status").count().collect()}
+    text = ", ".join(f"{n} {status}" for status, n in sorted(found.items())) or "no differences"
+    store.publish(alert_rows(store.spark, as_of, [("info", f"Analytic copy checked: {text}", found)]), f"{label}-alert")
+    return written
+
+
 MODES = ("full", "backfill", "score", "enrich", "anomaly")
 
 

@@ -20,6 +20,9 @@ TRADES = _struct(
 )
 TRADE_COLUMNS = [f.name for f in TRADES.fields]
 
+OLD_TRADES = T.StructType([T.StructField(f.name, _L if f.name == "log_index" else f.dataType, True)
+                           for f in TRADES.fields])
+
 WALLETS = _struct(
     ("address", _S), ("first_deposit_tx", _S), ("first_deposit_at", _TS), ("insider_score", _D),
     ("anomaly_score", _D), ("global_score", _D), ("flagged", T.BooleanType()), ("scored_at", _TS),
@@ -83,6 +86,7 @@ TABLES: dict[str, T.StructType] = {
     "trades": TRADES,
     "wallets": WALLETS,
     "old_wallets": OLD_WALLETS,
+    "old_trades": OLD_TRADES,
     "markets": MARKETS,
     "outcome_tokens": OUTCOME_TOKENS,
     "trade_versions": TRADE_VERSIONS,
