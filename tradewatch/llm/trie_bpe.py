@@ -65,6 +65,20 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
+#: The sizes of tokens too short to be looked up by their ending, longest first.
+_SHORT = (3, 2, 1)
+
+
+def _sizes_by_ending(tokens: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    """For each ending of four letters, the sizes that a token with this ending can have, longest
+    first, and all shorter sizes."""
+    found: dict[str, set[int]] = {}
+    for token in tokens:
+        if len(token) > 3:
+            found.setdefault(token[-4:], set()).add(len(token))
+    return {ending: (*sorted(sizes, reverse=True), *_SHORT) for ending, sizes in found.items()}
+
+
 class TrieEncoder:
     """Encodes words of byte letters; remembers which neighbouring tokens stay apart."""
 
@@ -74,9 +88,7 @@ class TrieEncoder:
         self.final = {t.removesuffix(vocabulary.suffix): i for t, i in vocabulary.ids.items()
                       if t.endswith(vocabulary.suffix)}
         self.apart: dict[int, bool] = {}
-        self.reach: dict[str, int] = {}
-        for token in [*self.inner, *self.final]:
-            self.reach[token[-4:]] = max(self.reach.get(token[-4:], 3), len(token))
+        self.inner_sizes, self.final_sizes = _sizes_by_ending(self.inner), _sizes_by_ending(self.final)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int, int]]:
         """The tokens that stood at one end of ``token`` while it was built, latest first, each with
@@ -104,12 +116,14 @@ class TrieEncoder:
                     return False
         return True
 
-    def _last(self, word: str, end: int, states: list[int], tokens: dict[str, int]) -> int:
+    def _last(self, word: str, end: int, states: list[int], tokens: dict[str, int],
+              sizes: dict[str, tuple[int, ...]]) -> int:
         """The last token of the encoding of ``word[:end]``, given those of all shorter prefixes."""
         apart = self.apart
-        # No token that ends in these four letters is longer than their reach.
-        longest = self.reach.get(word[end - 4:end], 3) if end > 3 else end
-        for start in range(max(0, end - longest), end):
+        for size in sizes.get(word[end - 4:end], _SHORT) if end > 3 else _SHORT[3 - end:]:
+            start = end - size
+            if start < 0:
+                continue
             token = tokens.get(word[start:end])
             if token is None:
                 continue
@@ -135,8 +149,8 @@ class TrieEncoder:
                 shared += 1
             del states[shared + 1:]
             for end in range(shared + 1, len(word)):
-                states.append(self._last(word, end, states, self.inner))
-            ids, at = [self._last(word, len(word), states, self.final)], len(word)
+                states.append(self._last(word, end, states, self.inner, self.inner_sizes))
+            ids, at = [self._last(word, len(word), states, self.final, self.final_sizes)], len(word)
             at -= lengths[ids[0]]
             while at:
                 ids.append(states[at])
@@ -154,18 +168,21 @@ class TrieEncoder:
 
 class TextEncoder:
     """Encodes and decodes whole texts. What stands between white space is encoded once and
-    remembered; of these pieces, up to twice ``remembered`` are kept, those met last."""
+    remembered; of these pieces, up to twice ``remembered`` are kept, those met last. As many words,
+    which pieces share, are remembered too."""
 
     def __init__(self, vocabulary: Vocabulary, remembered: int = 250_000):
         self.trie = TrieEncoder(vocabulary)
         self.letters = byte_letters()
         self.names = {i: t for t, i in vocabulary.ids.items()} | {i: t for t, i in vocabulary.special.items()}
+        self.numbers = {i: str(i) for i in self.names}
         self.pattern = regex.compile(rf"\n|{vocabulary.split}")
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
         self.special_ids = vocabulary.special
         self.normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.known: dict[str, tuple[int, str, str]] = {}
         self.older: dict[str, tuple[int, str, str]] = {}
+        self.words: dict[str, tuple[int, str, str]] = {}
         self.remembered = remembered
 
     def pieces(self, text: str) -> list[str]:
@@ -191,28 +208,40 @@ class TextEncoder:
             if piece in self.older:
                 self.known[piece] = self.older[piece]
             elif piece in self.special_ids:
-                self._remember(piece, [self.special_ids[piece]])
+                self.known[piece] = self._written([self.special_ids[piece]])
             else:
                 unmet.append(piece)
         if not unmet:
             return
         # All pieces go through the normaliser and the pattern as one text, a line for each.
         found = self.pattern.findall(self.normal.normalize_str("\n".join(unmet)))
+        distinct = set(found) - {"\n"}
+        if len(self.words) + len(distinct) > 2 * self.remembered:
+            self.words = {}
         spelled = {w: w if w.isascii() and w.isprintable() else "".join([self.letters[b] for b in w.encode()])
-                   for w in set(found) if w != "\n"}
-        encoded = self.trie.encode(set(spelled.values()))
-        encoded = {w: encoded[letters] for w, letters in spelled.items()}
-        lines, ids = iter(unmet), []
+                   for w in distinct - self.words.keys()}
+        walked = self.trie.encode(set(spelled.values()))
+        encoded = self.words
+        encoded.update({w: self._written(walked[letters]) for w, letters in spelled.items()})
+        lines, parts = iter(unmet), []
         for word in found:
             if word == "\n":
-                self._remember(next(lines), ids)
-                ids = []
+                self.known[next(lines)] = parts[0] if len(parts) == 1 else _joined(parts)
+                parts = []
             else:
-                ids = ids + encoded[word] if ids else encoded[word]
-        self._remember(next(lines), ids)
+                parts.append(encoded[word])
+        self.known[next(lines)] = _joined(parts)
+
+    def _written(self, ids: list[int]) -> tuple[int, str, str]:
+        """How many tokens there are, their ids and their names."""
+        if len(ids) == 1:
+            return 1, self.numbers[ids[0]], self.names[ids[0]]
+        return len(ids), " ".join([self.numbers[i] for i in ids]), " ".join([self.names[i] for i in ids])
+
 
-    def _remember(self, word: str, ids: list[int]) -> None:
-        self.known[word] = (len(ids), " ".join(map(str, ids)), " ".join([self.names[i] for i in ids]))
+def _joined(parts: list[tuple[int, str, str]]) -> tuple[int, str, str]:
+    """The tokens of several words as those of one piece."""
+    return sum([n for n, _, _ in parts]), " ".join([ids for _, ids, _ in parts]), " ".join([text for _, _, text in parts])
 
 
 _encoders: dict[str, TextEncoder] = {}
