@@ -179,6 +179,18 @@ def test_exact_rounding_matches_python_and_javascript_rules(spark):
             assert r["u"] == str(exact.quantize(q, rounding=ROUND_HALF_UP)), (r["x"], digits)
 
 
+def without_broadcasts(spark, run):
+    """The result of ``run`` with every join shuffled."""
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in names:
+        spark.conf.set(name, "-1")
+    try:
+        return run()
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+
+
 def test_broadcast_and_shuffled_appends_agree(spark, sf001):
     from tests.compare import assert_same, spark_rows
     from tradewatch.sources.landed import read_history_records
@@ -187,19 +199,19 @@ def test_broadcast_and_shuffled_appends_agree(spark, sf001):
     history = ingest.drop_small_trades(ingest.normalize_history(read_history_records(t("history_pages"))))
     live = ingest.normalize_live(t("chain_logs"), t("chain_blocks"))
     incoming = tables.ordered_incoming(history, live)
-    small = tables.new_trades(t("trades"), incoming, tables.WRITE_ORDER)
-    large = tables.new_trades(t("trades"), incoming, tables.WRITE_ORDER, broadcast_keys=0)
-    assert_same(small, spark_rows(large))
-    assert small.count() > 0
+    added = tables.new_trades(t("trades"), incoming, tables.WRITE_ORDER)
+    assert added.count() > 0
+    assert_same(added, without_broadcasts(spark, lambda: spark_rows(tables.new_trades(
+        t("trades"), incoming, tables.WRITE_ORDER))))
 
 
 def test_broadcast_and_shuffled_registrations_agree(spark, sf001):
     from tests.compare import assert_same, spark_rows
     from tradewatch.sources.tables import read_table
     wallets, trades = read_table(spark, sf001, "wallets"), read_table(spark, sf001, "trades")
-    small = tables.register_wallets(wallets, trades)
-    assert_same(small, spark_rows(tables.register_wallets(wallets, trades, broadcast_keys=0)))
-    assert small.count() > 0
+    added = tables.register_wallets(wallets, trades)
+    assert added.count() > 0
+    assert_same(added, without_broadcasts(spark, lambda: spark_rows(tables.register_wallets(wallets, trades))))
 
 
 @pytest.mark.parametrize("text, expected", [

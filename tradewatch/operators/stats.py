@@ -31,24 +31,38 @@ def maker_markets(trades: DataFrame) -> DataFrame:
                  F.min("traded_at").alias("first_at")))
 
 
-def wallet_stats_from(per_market: DataFrame) -> DataFrame:
-    """Wallet statistics from :func:`maker_markets` rows (see :func:`wallet_stats`)."""
-    agg = per_market.groupBy("maker").agg(
+def maker_totals(per_market: DataFrame) -> DataFrame:
+    """Per maker, the totals that its statistics and market shares are made of, from
+    :func:`maker_markets` rows."""
+    in_market = F.col("condition_id").isNotNull()
+    return per_market.groupBy("maker").agg(
         F.sum("rows").alias("trade_count"),
         F.count("condition_id").alias("unique_markets"),
         F.max("max_usdc").alias("_max"),
         F.sum("sum_usdc").alias("_sum"),
         F.sum("amounts").alias("_amounts"),
-        F.min("first_at").alias("first_trade_at"))
-    return finish_stats(agg)
+        F.min("first_at").alias("first_trade_at"),
+        F.max(F.when(in_market, F.coalesce("sum_usdc", F.lit(0.0)))).alias("_top_volume"),
+        F.max(F.when(in_market, F.col("rows"))).alias("_top_rows"))
 
 
-def finish_stats(agg: DataFrame) -> DataFrame:
+def volume_share() -> Column:
+    """The top market's share of a maker's dollar volume, from :func:`maker_totals` columns."""
+    return safe_ratio(F.coalesce("_top_volume", F.lit(0.0)), F.coalesce("_sum", F.lit(0.0))).alias("volume_share")
+
+
+def count_share() -> Column:
+    """The most-traded market's share of a maker's rows, from :func:`maker_totals` columns."""
+    return (F.when(F.col("_top_rows").isNull(), F.lit(0.0))
+            .otherwise(F.col("_top_rows") / F.col("trade_count")).alias("count_share"))
+
+
+def finish_stats(totals: DataFrame, *more: Column) -> DataFrame:
     """Statistic columns from per-maker totals ``trade_count``, ``unique_markets``, ``_max``,
-    ``_sum``, ``_amounts`` and ``first_trade_at``."""
+    ``_sum``, ``_amounts`` and ``first_trade_at``, and the columns ``more`` of these totals."""
     max_usdc = F.coalesce(F.col("_max"), F.lit(0.0))
     total = F.coalesce(F.col("_sum"), F.lit(0.0))
-    return agg.select(
+    return totals.select(
         "maker",
         F.col("trade_count").cast("long").alias("trade_count"),
         F.col("unique_markets").cast("long").alias("unique_markets"),
@@ -57,6 +71,7 @@ def finish_stats(agg: DataFrame) -> DataFrame:
         "first_trade_at",
         safe_ratio(max_usdc, total).alias("concentration"),
         F.col("_amounts").cast("long").alias("amount_count"),
+        *more,
     )
 
 
@@ -70,17 +85,18 @@ def wallet_stats(trades: DataFrame) -> DataFrame:
 
     Every stored row counts, so a fill stored by both feeds counts twice.
     """
-    return wallet_stats_from(maker_markets(trades)).select(*STAT_COLUMNS)
+    return finish_stats(maker_totals(maker_markets(trades))).select(*STAT_COLUMNS)
 
 
-def wallet_stats_approx(trades: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def wallet_stats_approx(trades: DataFrame, log2_slots: int = 12) -> DataFrame:
     """:func:`wallet_stats` in one aggregation, with a HyperLogLog distinct-market count.
 
-    The sketch has a fixed size per wallet, so a single shuffle serves any number of markets.
+    The sketch of a wallet grows with its markets up to ``2 ** log2_slots`` slots, so a single shuffle
+    serves any number of markets and the many wallets with few markets stay small.
     """
     agg = (trades.filter(F.col("maker").isNotNull()).groupBy("maker").agg(
         F.count(F.lit(1)).alias("trade_count"),
-        F.approx_count_distinct("condition_id", relative_error).alias("unique_markets"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("condition_id", log2_slots)).alias("unique_markets"),
         F.max("usdc_amount").alias("_max"),
         F.sum("usdc_amount").alias("_sum"),
         F.count("usdc_amount").alias("_amounts"),
@@ -88,24 +104,13 @@ def wallet_stats_approx(trades: DataFrame, relative_error: float = 0.02) -> Data
     return finish_stats(agg).select(*STAT_COLUMNS)
 
 
-def market_concentration_from(per_market: DataFrame) -> DataFrame:
-    """Market shares from :func:`maker_markets` rows (see :func:`market_concentration`)."""
-    agg = per_market.groupBy("maker").agg(
-        F.sum("rows").alias("_rows"),
-        F.sum("sum_usdc").alias("_volume"),
-        F.max(F.when(F.col("condition_id").isNotNull(), F.coalesce("sum_usdc", F.lit(0.0)))).alias("_top_volume"),
-        F.max(F.when(F.col("condition_id").isNotNull(), F.col("rows"))).alias("_top_rows"))
-    return agg.select(
-        "maker",
-        safe_ratio(F.coalesce("_top_volume", F.lit(0.0)), F.coalesce("_volume", F.lit(0.0))).alias("volume_share"),
-        F.when(F.col("_top_rows").isNull(), F.lit(0.0))
-        .otherwise(F.col("_top_rows") / F.col("_rows")).alias("count_share"))
-
-
 def market_concentration(trades: DataFrame) -> DataFrame:
     """Per maker: its top market's share of dollar volume and its most-traded market's share of
     its rows. Rows without a market count in the totals only."""
-    return market_concentration_from(maker_markets(trades))
+    return maker_totals(maker_markets(trades)).select("maker", volume_share(), count_share())
+
+
+UNKNOWN_MARKET = "0"
 
 
 def timing_tier(end_time: Column, traded_at: Column) -> Column:
@@ -122,13 +127,16 @@ def entry_timing(trades: DataFrame, markets: DataFrame) -> DataFrame:
 
     A trade's lead is its market's end time minus the trade time: under 2 hours scores 1.0,
     under 12 hours 0.8, under 48 hours 0.5; anything else (after the end, unknown market or end
-    time) 0.05. Skewed markets are split by adaptive skew-join handling when the market table
-    is too big to broadcast.
+    time) 0.05. Many trades have the unknown market '0'. It matches nothing, so its rows get join keys
+    of their own, which spread over all tasks; busy markets are left to adaptive skew handling.
     """
-    ends = markets.select("condition_id", "end_time")
+    ends = markets.filter(F.col("condition_id") != UNKNOWN_MARKET).select(
+        F.col("condition_id").alias("_market"), "end_time")
+    spread = F.concat(F.lit(f"{UNKNOWN_MARKET} "), F.xxhash64("maker", "traded_at").cast("string"))
+    market = F.when(F.col("condition_id") != UNKNOWN_MARKET, F.col("condition_id")).otherwise(spread)
     joined = (trades.filter(F.col("maker").isNotNull())
-              .select("maker", "condition_id", "traded_at")
-              .join(ends, "condition_id", "left"))
+              .select("maker", market.alias("_market"), "traded_at")
+              .join(ends, "_market", "left"))
     return joined.groupBy("maker").agg(
         F.max(timing_tier(F.col("end_time"), F.col("traded_at"))).alias("timing_factor"))
 
@@ -140,7 +148,7 @@ FEATURE_COLUMNS = ["trade_count", "unique_markets", "max_trade", "total_volume",
 def wallet_features_from(per_market: DataFrame, wallets: DataFrame, as_of: datetime,
                          documented: bool = False) -> DataFrame:
     """The seven model features from :func:`maker_markets` rows (see :func:`wallet_features`)."""
-    stats = wallet_stats_from(per_market)
+    stats = finish_stats(maker_totals(per_market), count_share())
     deposits = wallets.select(F.col("address").alias("maker"), "first_deposit_at")
     age = days_between_trunc(F.lit(as_of).cast("timestamp"), F.col("first_deposit_at"))
     features = stats.join(deposits, "maker", "left").select(
@@ -149,12 +157,8 @@ def wallet_features_from(per_market: DataFrame, wallets: DataFrame, as_of: datet
         F.col("total_usdc").alias("total_volume"),
         F.when(F.col("amount_count") > 0, F.col("total_usdc") / F.col("amount_count"))
         .otherwise(F.lit(0.0)).alias("avg_trade"),
-        "concentration",
+        F.col("count_share" if documented else "concentration").alias("concentration"),
         F.coalesce(F.greatest(age, F.lit(0).cast("long")), F.lit(0).cast("long")).alias("wallet_age_days"))
-    if documented:
-        shares = market_concentration_from(per_market).select("maker", F.col("count_share").alias("_share"))
-        features = (features.join(shares, "maker", "left")
-                    .withColumn("concentration", F.col("_share")).drop("_share"))
     return features.select("maker", *FEATURE_COLUMNS)
 
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,27 +31,17 @@ def first_per_key(incoming: DataFrame, key: Sequence[str], order: Sequence[str],
         .select(*columns)
 
 
-# Incoming batches with at most this many distinct keys are broadcast against the store
-# (about 100 bytes a key); larger ones take a shuffled anti-join.
-BROADCAST_KEYS = 500_000
-
-
-def new_trades(stored: DataFrame, incoming: DataFrame, order: Sequence[str],
-               broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+def new_trades(stored: DataFrame, incoming: DataFrame, order: Sequence[str]) -> DataFrame:
     """Rows to append to the trade store: per incoming key not yet stored, its first row.
 
     ``incoming`` has the trade columns plus the ``order`` columns that say which row of a
-    repeated key was written first. Keys compare as exact strings. The batch's first rows are
-    kept once and counted: a batch of at most ``broadcast_keys`` keys is broadcast, so the store
-    is scanned for its two key columns and never shuffled; a larger batch is anti-joined with a
-    shuffle.
+    repeated key was written first. Keys compare as exact strings. The store is first reduced to
+    the keys that the batch has: Spark broadcasts the keys of a small batch, so the store is
+    scanned for its two key columns and never shuffled.
     """
-    firsts = first_per_key(incoming, TRADE_KEY, order, TRADE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    keys = firsts.select(*TRADE_KEY)
-    if firsts.count() <= broadcast_keys:
-        stored_hits = stored.select(*TRADE_KEY).join(F.broadcast(keys), TRADE_KEY, "left_semi")
-        return firsts.join(stored_hits, TRADE_KEY, "left_anti").select(*TRADE_COLUMNS)
-    return firsts.join(stored.select(*TRADE_KEY), TRADE_KEY, "left_anti").select(*TRADE_COLUMNS)
+    firsts = first_per_key(incoming, TRADE_KEY, order, TRADE_COLUMNS)
+    hits = stored.select(*TRADE_KEY).join(incoming.select(*TRADE_KEY), TRADE_KEY, "left_semi")
+    return firsts.join(hits, TRADE_KEY, "left_anti").select(*TRADE_COLUMNS)
 
 
 def ordered_incoming(history: DataFrame | None, live: DataFrame | None) -> DataFrame:
@@ -84,19 +73,15 @@ def append_trades(stored: DataFrame, history: DataFrame | None, live: DataFrame
     return new_trades(stored, ordered_incoming(history, live), WRITE_ORDER)
 
 
-def register_wallets(wallets: DataFrame, trades: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+def register_wallets(wallets: DataFrame, trades: DataFrame) -> DataFrame:
     """New wallet rows for makers of ``trades`` that ``wallets`` lacks: unscored, not flagged.
 
-    A batch with at most ``broadcast_keys`` makers is broadcast, so the wallets table is only
-    scanned for its address column, never shuffled.
+    As in :func:`new_trades`, a small batch is broadcast and the wallets are only scanned for their
+    addresses.
     """
-    makers = (trades.select(F.col("maker").alias("address")).filter(F.col("address").isNotNull())
-              .distinct().persist(StorageLevel.MEMORY_AND_DISK))
-    if makers.count() <= broadcast_keys:
-        known = wallets.select("address").join(F.broadcast(makers), "address", "left_semi")
-        missing = makers.join(known, "address", "left_anti")
-    else:
-        missing = makers.join(wallets.select("address"), "address", "left_anti")
+    traded = trades.select(F.col("maker").alias("address")).filter(F.col("address").isNotNull())
+    known = wallets.select("address").join(traded, "address", "left_semi")
+    missing = traded.distinct().join(known, "address", "left_anti")
     return missing.select(
         "address",
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in WALLETS.fields

@@ -178,13 +178,17 @@ def enrich_deposits(store: TableStore, as_of: datetime, chain: ChainConfig = CHA
 
 
 def detect_anomalies(store: TableStore, as_of: datetime, config: ForestConfig = FOREST,
-                     scoring: ScoringConfig = SCORING, documented: bool = False, label: str = "model") -> DataFrame:
+                     scoring: ScoringConfig = SCORING, documented: bool = False, label: str = "model",
+                     per_market: DataFrame | None = None) -> DataFrame:
     """Model run: features for every maker, forest fit, raw scores, min-max scaling; the scores
     are written into a new wallets snapshot for registered makers. Returns
-    ``(maker, anomaly_score, registered)`` as written."""
-    trades, wallets = store.read("trades"), store.read("wallets")
+    ``(maker, anomaly_score, registered)`` as written. ``per_market`` is the trades' aggregate per maker
+    and market, if the caller has it."""
+    wallets = store.read("wallets")
+    if per_market is None:
+        per_market = stats.maker_markets(store.read("trades"))
     started = time.time()
-    features = stats.wallet_features(trades, wallets, as_of, documented).persist(StorageLevel.MEMORY_AND_DISK)
+    features = stats.wallet_features_from(per_market, wallets, as_of, documented).persist(StorageLevel.MEMORY_AND_DISK)
     n = features.count()
     log.info("built features of %d makers in %.1fs", n, time.time() - started)
     store.publish(alert_rows(store.spark, as_of, [("info", f"Features built for {n} wallets", None)]), f"{label}-built")
@@ -213,12 +217,13 @@ def detect_anomalies(store: TableStore, as_of: datetime, config: ForestConfig =
 
 @one_step
 def score_all_wallets(store: TableStore, as_of: datetime, config: ScoringConfig = SCORING,
-                      documented: bool = False, label: str = "scores") -> DataFrame:
+                      documented: bool = False, label: str = "scores",
+                      per_market: DataFrame | None = None) -> DataFrame:
     """Score every registered wallet with trades, write the scores into a new wallets snapshot,
     and publish critical alerts and a completion alert. Returns the score rows as written."""
     trades, wallets = store.read("trades"), store.read("wallets")
     started = time.time()
-    scores = score_frame(trades, wallets, as_of, config, documented)
+    scores = score_frame(trades, wallets, as_of, config, documented, per_market=per_market)
     folder = store.write_result("scores", scores)
     written = store.spark.read.parquet(folder)
     merged = tables.merge_wallet_columns(
@@ -237,27 +242,32 @@ def score_all_wallets(store: TableStore, as_of: datetime, config: ScoringConfig
 
 
 def score_frame(trades: DataFrame, wallets: DataFrame, as_of: datetime, config: ScoringConfig = SCORING,
-                documented: bool = False, markets: DataFrame | None = None) -> DataFrame:
+                documented: bool = False, markets: DataFrame | None = None,
+                per_market: DataFrame | None = None) -> DataFrame:
     """Score rows of every registered wallet with trades (no writes).
 
     With ``documented``, timing comes from entry timing against ``markets`` and concentration
     from the top market's share of volume.
     """
-    per_market = stats.maker_markets(trades)
-    wallet_rows = stats.wallet_stats_from(per_market)
+    totals = stats.maker_totals(stats.maker_markets(trades) if per_market is None else per_market)
+    wallet_rows = stats.finish_stats(totals, stats.volume_share())
     if not documented:
-        return rules.score_wallets(wallet_rows, wallets, as_of, config=config).select(*rules.SCORE_COLUMNS)
+        return rules.score_wallets(wallet_rows.drop("volume_share"), wallets, as_of, config=config).select(*rules.SCORE_COLUMNS)
     timing = stats.entry_timing(trades, markets)
-    shares = stats.market_concentration_from(per_market)
-    extended = wallet_rows.join(timing, "maker", "left").join(shares, "maker", "left")
+    extended = wallet_rows.join(timing, "maker", "left")
     return rules.score_wallets(extended, wallets, as_of, timing=F.col("timing_factor"),
                                share=F.col("volume_share"), config=config).select(*rules.SCORE_COLUMNS)
 
 
-def rescore_all(store: TableStore, as_of: datetime) -> DataFrame:
-    """Refit the model and write fresh anomaly scores, then score every wallet with them."""
-    detect_anomalies(store, as_of)
-    return score_all_wallets(store, as_of)
+def rescore_all(store: TableStore, as_of: datetime, prefix: str = "") -> DataFrame:
+    """Refit the model and write fresh anomaly scores, then score every wallet with them. Both steps
+    share one aggregate of the trades."""
+    per_market = stats.maker_markets(store.read("trades")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        detect_anomalies(store, as_of, label=f"{prefix}model", per_market=per_market)
+        return score_all_wallets(store, as_of, label=f"{prefix}scores", per_market=per_market)
+    finally:
+        per_market.unpersist()
 
 
 def poll_and_rescore(store: TableStore, as_of: datetime) -> DataFrame:
@@ -325,10 +335,10 @@ def run_pipeline(store: TableStore, as_of: datetime, mode: str = "full") -> Data
         poll_live(store, as_of)
     if mode in ("full", "enrich"):
         enrich_deposits(store, as_of)
-    if mode in ("full", "score", "anomaly"):
-        detect_anomalies(store, as_of)
     if mode in ("full", "score"):
-        score_all_wallets(store, as_of)
+        rescore_all(store, as_of)
+    if mode == "anomaly":
+        detect_anomalies(store, as_of)
     wallets = store.read("wallets")
     flagged = wallets.filter(F.coalesce("flagged", F.lit(False))).count()
     log.info("run %s finished: %d wallets flagged", mode, flagged)
@@ -345,6 +355,5 @@ def fresh_rebuild(store: TableStore, as_of: datetime, days: int = LOADS.rebuild_
     load_history(store, as_of, after=as_of - timedelta(days=days), cap=cap, label="rebuild-history")
     poll_live(store, as_of, cursor=None, label="rebuild-live")
     enrich_deposits(store, as_of)
-    detect_anomalies(store, as_of)
-    score_all_wallets(store, as_of)
+    rescore_all(store, as_of)
     return store.read("trades").select(*TRADE_COLUMNS)

@@ -115,9 +115,11 @@ class TableStore:
              .write.mode("errorifexists").partitionBy(TRADE_DATE).parquet(folder))
         else:
             out.write.mode("errorifexists").parquet(folder)
-        self.tables.setdefault(name, []).append(folder)
-        self.commit()
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(folder).select(*cols)
+        written = self.spark.read.schema(schemas.TABLES[name]).parquet(folder).select(*cols)
+        if not written.isEmpty():  # quiet polls leave the table as it is
+            self.tables.setdefault(name, []).append(folder)
+            self.commit()
+        return written
 
     def _ddl(self, ddl: str) -> T.StructType:
         return self.spark.createDataFrame([], ddl).schema

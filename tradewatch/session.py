@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 import tempfile
 import uuid
 
@@ -52,13 +53,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Lineage cuts and written tables go there. When the session names none (a local session,
-    as in tests), a fresh folder is made and registered as the checkpoint folder.
+    as in tests), a fresh folder is made and registered as the checkpoint folder. On a cluster the
+    setting is required, because machines don't see each other's local folders.
     """
     found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
         found = spark.sparkContext.getCheckpointDir()
     if found:
         return found.rstrip("/")
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
     made = tempfile.mkdtemp(prefix="tradewatch-")
     log.warning("spark.checkpoint.dir is not set; using local folder %s", made)
     spark.sparkContext.setCheckpointDir(made)

@@ -308,7 +308,6 @@ def rescore_batch(store: TableStore, as_of: datetime, stream: str = "rescore"):
             return
         store.append("trades", batch.select(*schemas.TRADE_COLUMNS), label)
         runs.enrich_deposits(store, as_of, label=f"{label}-enrich")
-        runs.detect_anomalies(store, as_of, label=f"{label}-model")
-        runs.score_all_wallets(store, as_of, label=f"{label}-scores")
+        runs.rescore_all(store, as_of, prefix=f"{label}-")
 
     return apply
