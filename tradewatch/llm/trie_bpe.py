@@ -15,6 +15,7 @@ import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -168,10 +169,10 @@ class TrieEncoder:
 
 class TextEncoder:
     """Encodes and decodes whole texts. What stands between white space is encoded once and
-    remembered; of these pieces, up to twice ``remembered`` are kept, those met last. As many words,
-    which pieces share, are remembered too."""
+    remembered; of these pieces, up to twice ``remembered`` are kept, those met last. Up to ``remembered``
+    words, which pieces share, are kept too."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered: int = 250_000):
+    def __init__(self, vocabulary: Vocabulary, remembered: int = 200_000):
         self.trie = TrieEncoder(vocabulary)
         self.letters = byte_letters()
         self.names = {i: t for t, i in vocabulary.ids.items()} | {i: t for t, i in vocabulary.special.items()}
@@ -216,7 +217,7 @@ class TextEncoder:
         # All pieces go through the normaliser and the pattern as one text, a line for each.
         found = self.pattern.findall(self.normal.normalize_str("\n".join(unmet)))
         distinct = set(found) - {"\n"}
-        if len(self.words) + len(distinct) > 2 * self.remembered:
+        if len(self.words) + len(distinct) > self.remembered:
             self.words = {}
         spelled = {w: w if w.isascii() and w.isprintable() else "".join([self.letters[b] for b in w.encode()])
                    for w in distinct - self.words.keys()}
@@ -301,7 +302,8 @@ def _digest(text: str) -> str:
 
 _RESULTS: dict[str, Callable[[list[tuple[int, str, str]]], object]] = {
     "n_tokens": lambda found: sum([n for n, _, _ in found]),
-    "ids": lambda found: [int(i) for _, ids, _ in found for i in ids.split()],
+    # An array takes a tenth of the memory of a list of Python numbers.
+    "ids": lambda found: np.array(" ".join([ids for n, ids, _ in found if n]).split(), dtype=np.int32),
     "decoded": lambda found: " ".join([text for n, _, text in found if n]),
     "ids_sha256": lambda found: _digest(" ".join([ids for n, ids, _ in found if n])),
     "decoded_sha256": lambda found: _digest(" ".join([text for n, _, text in found if n])),
