@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 
 import pytest
@@ -115,6 +116,30 @@ def test_secrets_are_found_once_per_blob_and_joined_to_all_rows(spark, odd_docs,
     assert clean[7] == next(r["text"] for r in docs.where("doc_id = 7").collect())
 
 
+def test_redaction_leaves_no_text_of_private_keys(spark, odd_docs):
+    # The keys are random letters made up for the test.
+    rng = random.Random(5)
+    lines = ["".join(rng.choices("ABCDwxyz0189+/", k=64)) for _ in range(5)] + ["Qx7/kA=="]
+    head, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C\n\n"
+    body = "\n".join(lines)
+    texts = {
+        f"Mine:\n{head}\n{body}\n{end}\nKeep it.": "Mine:\n[SECRET]\nKeep it.",
+        f"{head}\n{fields}{body}\n{end} - and {head}\r\n{body}\r\n{end}": "[SECRET] - and [SECRET]",
+        f"a {head}\n// {lines[0]}\n// {lines[5]}\n// {end} b": "a [SECRET] b",
+        f"k = '{head}\\n" + "\\n".join(lines) + f"\\n{end}\\n'": "k = '[SECRET]\\n'",
+        f"{head}\n{body}\n\nThe end is missing.": "[SECRET]\n\nThe end is missing.",
+        f"{head}\n{fields}{body}": "[SECRET]",
+        f"k = '{head}\\n" + "\\n".join(lines) + "'": "k = '[SECRET]'",
+        f"{head}\n{body}\n{head}\n{body}\n{end}\n": "[SECRET]\n[SECRET]\n",
+        f"Keys start with {head} and then go on.": "Keys start with [SECRET] and then go on.",
+        f"{head} 中文 {'/path' * 9}": f"[SECRET] 中文 {'/path' * 9}",
+    }
+    docs = spark.createDataFrame([(i, text, "own", i) for i, text in enumerate(texts)], odd_docs.schema)
+    clean = {r["doc_id"]: r["text"] for r in secret_ledger.redact(secret_ledger.scan_history(docs)[0]).collect()}
+    assert [clean[i] for i in range(len(texts))] == list(texts.values())
+
+
 def plain_contamination(text: str | None, items: dict[str, str]) -> tuple[int, int, list[str]]:
     def cut(x):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), x or ""))

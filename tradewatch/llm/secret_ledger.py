@@ -44,11 +44,19 @@ class RuleSet:
         return reduce(or_, [reduce(and_, [text.rlike(pattern) for pattern in group]) for group in self.hints])
 
 
-RULES = RuleSet("1", (
+#: A private key from its header to the END line. Where that is missing, the key's own header fields
+#: and base64 lines count, whose breaks may be escaped or quoted; only the last line may be short.
+PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END (?:[A-Z]+ )*PRIVATE KEY-----|"
+    r"""(?:(?:\\[rn]|[\s"'>#*+,])*+(?:(?:Proc-Type|DEK-Info):\x20*\S++|[A-Za-z0-9+/]{20,}+={0,2}))*+"""
+    r"""(?:(?:[\r\n]|\\n)[\s"'>]*+[A-Za-z0-9+/]++={0,2}(?=\x20*(?:[\r\n"'\\]|\Z)))?)""")
+
+RULES = RuleSet("2", (
     Rule("assign", r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]+", 0, 16),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 1),
+    Rule("private_key", PRIVATE_KEY, 0, 1),
 ), (
     (r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}""", r"(?i:password|passwd|secret|token|api_?key)"),
     (r"AKIA[A-Z0-9]{14}",),
