@@ -91,6 +91,16 @@ def test_quality_model_tells_symbols_from_prose(spark, odd_docs, no_docs, odd_te
     assert subword_quality.score_quality(odd_docs, unlearned).where("score = 0.5").count() == len(odd)
 
 
+def test_quality_scores_keep_the_real_class_shares(spark, odd_docs):
+    # Texts say nothing about their class here, so each should score as the share of good documents.
+    docs = spark.createDataFrame([(i, prose(i, 60), "own", i) for i in range(2000)], odd_docs.schema)
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 != 0).cast("int").alias("quality"))
+    settings = subword_quality.EmbeddingSettings(per_label=150)
+    model = subword_quality.fit_quality(docs, labels, settings=settings)
+    mean = subword_quality.score_quality(docs, model, settings=settings).agg(F.avg("score")).first()[0]
+    assert mean == pytest.approx(0.9, abs=0.05)
+
+
 def test_languages_are_told_apart(spark, odd_docs, no_docs):
     texts = [(i, prose(i, 40) if i % 2 else prose(i, 40).translate(str.maketrans("tmr", "kdz")), "own", i) for i in range(200)]
     docs = spark.createDataFrame(texts, odd_docs.schema)

@@ -79,8 +79,16 @@ class QualityModel:
     bias: float
 
 
-def train(examples: list[tuple[int, np.ndarray, np.ndarray]], settings: EmbeddingSettings) -> QualityModel:
-    """Learn vectors and softmax layer from ``(label, buckets, counts)``."""
+def train(examples: list[tuple[int, np.ndarray, np.ndarray]], settings: EmbeddingSettings,
+          totals: dict[int, int] | None = None) -> QualityModel:
+    """Learn vectors and softmax layer from ``(label, buckets, counts)``.
+
+    ``totals`` says how many documents of each class there are. Each example then weighs as its class's
+    share of them, divided by the class's share of the examples.
+    """
+    sizes = np.bincount([e[0] for e in examples], minlength=2)
+    real = np.array([totals[label] if totals and n else n for label, n in enumerate(sizes)])
+    weights = real / real.sum() * sizes.sum() / np.maximum(sizes, 1)
     rng = np.random.default_rng(settings.seed)
     end = settings.buckets
     vectors = rng.uniform(-1, 1, (end + 1, settings.size)).astype(np.float32) / settings.size
@@ -98,7 +106,7 @@ def train(examples: list[tuple[int, np.ndarray, np.ndarray]], settings: Embeddin
             error = np.exp(score - score.max())
             error /= error.sum()
             error[label] -= 1
-            error *= settings.rate * (1 - done / steps)
+            error *= settings.rate * (1 - done / steps) * weights[label]
             back = error @ layer
             layer -= np.outer(error, mean)
             vectors[bucket] -= np.outer(share, back)
@@ -111,16 +119,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 label_col: str = "quality", settings: EmbeddingSettings = EmbeddingSettings()) -> QualityModel:
     """Learn from the documents that ``labels`` marks 1 (good) or 0 (bad).
 
-    Other labels and null ones are ignored. Without labels every text scores 0.5.
+    Other labels and null ones are ignored. Without labels every text scores 0.5. The bounded sample
+    holds the classes in other shares than ``labels`` does; weights make up for that, so that scores
+    don't depend on the number of documents.
     """
-    sample = labelled_sample(docs, labels.where(f"{label_col} in (0, 1)"), id_col, text_col, label_col,
-                             settings.per_label)
+    labels = labels.where(f"{label_col} in (0, 1)")
+    sample = labelled_sample(docs, labels, id_col, text_col, label_col, settings.per_label)
+    totals = {row["label"]: row["count"] for row in
+              labels.where(F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("label"))
+              .distinct().groupBy("label").count().collect()}
     rows = bags(sample, settings).toArrow()
     if not rows.num_rows:
         return QualityModel(np.zeros(settings.buckets, np.float32), 0.0)
     return train([(label, np.asarray(bucket, np.int64), np.asarray(n, np.float32)) for label, bucket, n in
                   zip(rows.column(0).to_pylist(), (x.values for x in rows.column(1)), (x.values for x in rows.column(2)))],
-                 settings)
+                 settings, totals)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
