@@ -133,6 +133,17 @@ def test_toxic_words_are_found_in_disguise(spark, odd_docs, no_docs):
     assert toxic_lexicon.score_toxicity(odd_docs, nothing).where("score != 0").count() == 0
 
 
+def test_copied_toxic_text_leaves_room_for_real_insults(spark, odd_docs):
+    # A mild insult stands in for toxic texts; all texts are made up.
+    copied = " ".join(f"{a}{b}{c}qx" for a in "bcdfg" for b in "aeiou" for c in "klmn")
+    texts = [(i, copied if i % 4 == 0 else prose(i, 30) + (" idiot " + prose(i + 1000, 20) if i % 4 == 1 else ""), "own", i)
+             for i in range(400)]
+    docs = spark.createDataFrame(texts, odd_docs.schema)
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 < 2).cast("int").alias("toxic"))
+    lexicon = toxic_lexicon.fit_lexicon(docs, labels, settings=toxic_lexicon.LexiconSettings(stems=50))
+    assert "idio" in lexicon.weights and not any("q" in stem for stem in lexicon.weights)
+
+
 def test_exceptions_and_longest_matches():
     lexicon = toxic_lexicon.ToxicLexicon({"trash": 2.0}, 1.0, 0.0, 25)
     automaton = lexicon.automaton()

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewatch.llm.samples import labelled_sample
-from tradewatch.llm.tables import beside_rows
+from tradewatch.llm.tables import beside_rows, stored
 
 #: Cyrillic and Greek letters that look like Latin ones.
 HOMOGLYPHS = dict(zip("авеёзікмнорстухѕјԁԛԝαβεικνορτυχ", "abee3ikmhopctyxsjdqwabeiknoptux"))
@@ -125,24 +125,23 @@ def _stem_counts(sample: DataFrame, settings: LexiconSettings) -> DataFrame:
     return sample.select(F.col("label").cast("int"), "text").mapInArrow(count, "label int, stem string, n long")
 
 
-def _contexts(sample: DataFrame, stems: set[str], settings: LexiconSettings) -> DataFrame:
-    """In how many different pairs of neighbouring words each stem occurs. Copies of one text use
-    their words in the same contexts, so they count once."""
-    shared = sample.sparkSession.sparkContext.broadcast(stems)
+def _contexts(sample: DataFrame, stems: DataFrame, settings: LexiconSettings) -> DataFrame:
+    """In how many different pairs of neighbouring words each of ``stems`` occurs in toxic documents.
+    Copies of one text use their words in the same contexts, so they count once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = set()
             for text in batch.column(0).to_pylist():
                 words = ["", *fold(text or "").split(), ""]
-                for before, word, after in zip(words, words[1:], words[2:]):
-                    for n in range(settings.shortest, min(len(word), settings.longest) + 1):
-                        if word[:n] in shared.value:
-                            found.add((word[:n], f"{before} {after}"))
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.string()) for i in (0, 1)],
-                                             ["stem", "context"])
-
-    return (sample.where("label = 1").select("text").mapInArrow(find, "stem string, context string")
+                found.update(x for x in zip(words[1:], words, words[2:]) if len(x[0]) >= settings.shortest)
+            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.string()),
+                                              pa.array([f"{x[1]} {x[2]}" for x in found], pa.string())], ["word", "context"])
+
+    lengths = F.sequence(F.lit(settings.shortest), F.least(F.length("word"), F.lit(settings.longest)))
+    return (sample.where("label = 1").select("text").mapInArrow(find, "word string, context string").distinct()
+            .select(F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n))).alias("stem"), "context")
+            .join(stems.select("stem"), "stem", "left_semi")
             .groupBy("stem").agg(F.countDistinct("context").alias("contexts")))
 
 
@@ -157,21 +156,22 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     size = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     if len(size) < 2:
         return ToxicLexicon({}, 1.0, math.inf, settings.base)
-    counts = (_stem_counts(sample, settings).groupBy("stem")
-              .agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
-                   F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"))
-              .withColumn("ratio", (F.col("toxic") / size[1]) / ((F.col("clean") + 0.5) / size[0]))
-              .where((F.col("toxic") >= settings.least) & (F.col("ratio") >= settings.ratio))
-              .withColumn("worth", F.col("toxic") * F.log("ratio"))
-              .orderBy(F.desc("worth"), "stem").limit(settings.stems))
-    found = counts.collect()
-    contexts = {row["stem"]: row["contexts"]
-                for row in _contexts(sample, {row["stem"] for row in found}, settings).collect()}
+    counts = stored(
+        _stem_counts(sample, settings).groupBy("stem")
+        .agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
+             F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"))
+        .withColumn("ratio", (F.col("toxic") / size[1]) / ((F.col("clean") + 0.5) / size[0]))
+        .where((F.col("toxic") >= settings.least) & (F.col("ratio") >= settings.ratio)), "stems")
+    found = (counts.join(_contexts(sample, counts, settings), "stem").where(F.col("contexts") >= settings.least)
+             .select("stem", "ratio").orderBy(F.desc(F.col("contexts") * F.log("ratio")), "stem"))
     kept: dict[str, float] = {}
-    for row in found:  # of stems that begin alike, the one that explains most is kept
-        stem = row["stem"]
-        if contexts.get(stem, 0) >= settings.least and not any(a.startswith(stem) or stem.startswith(a) for a in kept):
-            kept[stem] = math.log(row["ratio"])
+    alike: defaultdict[str, list[str]] = defaultdict(list)
+    for row in found.collect():  # of stems that begin alike, the one that explains most is kept
+        stem, ratio = row
+        same = alike[stem[:settings.shortest]]
+        if len(kept) < settings.stems and not any(a.startswith(stem) or stem.startswith(a) for a in same):
+            same.append(stem)
+            kept[stem] = math.log(ratio)
     return _with_curve(ToxicLexicon(kept, 1.0, 0.0, settings.base), sample)
 
 
