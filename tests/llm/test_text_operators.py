@@ -89,6 +89,17 @@ def test_cutoffs_reject_few_good_documents(spark):
     assert few.count() == 0
 
 
+def test_cutoffs_need_no_more_documents_than_one_test_for_each_rule(spark):
+    # 1,423 good documents without a rejection prove a risk of 0.4 % at an error of 0.05 / 15.
+    docs = spark.createDataFrame([(i, "## ** $$ word " * 30 if i < 200 else prose(i, 100)) for i in range(1700)],
+                                 "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") >= 200).cast("int").alias("quality"))
+    counts = quality_rules.text_counts(docs, "text", ["doc_id"])
+    assert quality_rules.choose_cutoffs(counts, labels, "doc_id", "quality").where("measure = 'symbols'").count() == 1
+    fewer = labels.where("doc_id < 1600")
+    assert quality_rules.choose_cutoffs(counts, fewer, "doc_id", "quality").count() == 0
+
+
 # Made-up credentials for the test.
 SECRETS = ["My Passwd = 'abcdefABCDEF1234' end", "api_key:short token=zzzzzzzzzzzzzzzz", "AKIA" + "Z9" * 8 + " é " + "0f" * 9,
            "paſſword=abcdefabcdefabcdef", "-----BEGIN RSA PRIVATE KEY-----"]

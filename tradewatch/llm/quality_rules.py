@@ -3,9 +3,11 @@
 Each document gets a few exact counts. Ratios of them are the rules' measures, and a rule rejects a
 document whose measure lies above its cutoff. Cutoffs are multiples of a fixed step per measure,
 chosen with labelled documents: a cutoff is safe in a stratum if an exact binomial test shows that
-it rejects at most the allowed share of good documents there. The tests of all strata, rules and
-cutoffs share the error probability (Bonferroni), so all chosen cutoffs hold together. Of the safe
-ones, the cutoff that rejects the most bad documents net of good ones is taken.
+it rejects at most the allowed share of good documents there. The strata and rules share the error
+probability (Bonferroni). The cutoffs of one rule are tested from the loosest to the strictest up to
+the first that fails; in such a fixed order each test may use the rule's whole error probability. So
+all chosen cutoffs hold together. Of the safe ones, the cutoff that rejects the most bad documents net
+of good ones is taken.
 
 Everything is DataFrame expressions.
 """
@@ -132,7 +134,7 @@ def choose_cutoffs(counts: DataFrame, labels: DataFrame, id_col: str, label_col:
     document is rejected if its measure exceeds ``cutoff`` steps. A band with too few labelled
     documents to prove any cutoff safe gets no rule, and so do empty tables.
     """
-    tests = len(MEASURES) * len(settings.bands) * settings.cutoffs
+    rules = len(MEASURES) * len(settings.bands)
     steps = F.array(*[F.struct(F.lit(m).alias("measure"), _step(m, settings).alias("step")) for m in MEASURES])
     known = labels.where(f"{label_col} in (0, 1)").select(id_col, F.col(label_col).alias("_good")).distinct()
     cells = (counts.join(known, id_col).select(_band(settings).alias("band"), "_good", F.inline(steps))
@@ -148,9 +150,10 @@ def choose_cutoffs(counts: DataFrame, labels: DataFrame, id_col: str, label_col:
     allowed = settings.risk / len(MEASURES)
     tail = F.when(F.col("good_rejected") <= F.col("n_good") * allowed,
                   binomial_tail(F.col("n_good"), F.col("good_rejected"), allowed))
+    # A stricter cutoff rejects no fewer good documents, so all that pass come before the first failure.
     gain = F.col("bad_rejected") - F.col("good_rejected")
     best = Window.partitionBy("band", "measure").orderBy(F.desc(gain), F.desc("cutoff"))
-    return (tried.where((tail <= F.log(F.lit(settings.error / tests))) & (gain > 0))
+    return (tried.where((tail <= F.log(F.lit(settings.error / rules))) & (gain > 0))
             .withColumn("_nth", F.row_number().over(best)).where("_nth = 1").drop("_nth"))
 
 
