@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewatch.llm import (byte_shards, decontaminate, kernel_langid, near_dup, quality_rules, secret_ledger,
-                            subword_quality, toxic_lexicon, trie_bpe)
+from tradewatch.llm import (byte_shards, decontaminate, importance_resampling, kernel_langid, near_dup, personal_data,
+                            quality_rules, ranked_search, secret_ledger, subword_quality, toxic_lexicon, trie_bpe)
 from tradewatch.llm.tables import stored
 
 SHARDS = 40
@@ -112,3 +112,23 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.contamination(docs, _table(spark, data_dir, "benchmark")).select(
         "row.doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated")
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the personal data in each document; counts and digest cover the patterns' finds."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found, kind = F.col("spans"), personal_data.KINDS
+    clear = F.filter(found, lambda f: f["clear"])
+    counts = [F.size(F.filter(clear, lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in kind]
+    return personal_data.find_personal_data(docs, personal_data.fit_spans(docs)).select(
+        "row.doc_id", *counts, F.sha2(_spans(clear), 256).alias("base_sha256"), _spans(found).alias("spans"))
+
+
+def resampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and the rank of the 5 % that are drawn by it."""
+    return importance_resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark text taken as a query."""
+    return ranked_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

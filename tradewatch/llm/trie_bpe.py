@@ -117,41 +117,44 @@ class TrieEncoder:
                     return False
         return True
 
-    def _last(self, word: str, end: int, states: list[int], tokens: dict[str, int],
-              sizes: dict[str, tuple[int, ...]]) -> int:
-        """The last token of the encoding of ``word[:end]``, given those of all shorter prefixes."""
-        apart = self.apart
-        for size in sizes.get(word[end - 4:end], _SHORT) if end > 3 else _SHORT[3 - end:]:
-            start = end - size
-            if start < 0:
-                continue
-            token = tokens.get(word[start:end])
-            if token is None:
-                continue
-            if not start:
-                return token
-            key = states[start] << 20 | token
-            known = apart.get(key)
-            if known is None:
-                if len(apart) > 2_000_000:
-                    apart.clear()
-                known = apart[key] = self._stay_apart(states[start], token)
-            if known:
-                return token
-        raise ValueError("the vocabulary lacks a single byte")
-
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The token ids of each distinct word."""
-        out, before, states, lengths = {}, "", [0], self.lengths
+        """The token ids of each distinct word.
+
+        ``states[n]`` is the last token of the encoding of the word's first ``n`` letters. Only tokens
+        that end a word can end the whole word, and only the others its prefixes.
+        """
+        out, before, states, lengths, apart = {}, "", [0], self.lengths, self.apart
+        if len(apart) > 300_000:
+            apart.clear()
         for word in sorted(words):
-            shared = 0
-            most = min(len(before), len(word) - 1, len(states) - 1)
+            shared, size = 0, len(word)
+            most = min(len(before), size - 1, len(states) - 1)
             while shared < most and before[shared] == word[shared]:
                 shared += 1
             del states[shared + 1:]
-            for end in range(shared + 1, len(word)):
-                states.append(self._last(word, end, states, self.inner, self.inner_sizes))
-            ids, at = [self._last(word, len(word), states, self.final, self.final_sizes)], len(word)
+            tokens, sizes = self.inner, self.inner_sizes
+            for end in range(shared + 1, size + 1):
+                if end == size:
+                    tokens, sizes = self.final, self.final_sizes
+                for length in sizes.get(word[end - 4:end], _SHORT) if end > 3 else _SHORT[3 - end:]:
+                    start = end - length
+                    if start < 0:
+                        continue
+                    token = tokens.get(word[start:end])
+                    if token is None:
+                        continue
+                    if not start:
+                        break
+                    key = states[start] << 20 | token
+                    known = apart.get(key)
+                    if known is None:
+                        known = apart[key] = self._stay_apart(states[start], token)
+                    if known:
+                        break
+                else:
+                    raise ValueError("the vocabulary lacks a single byte")
+                states.append(token)
+            ids, at = [states.pop()], size
             at -= lengths[ids[0]]
             while at:
                 ids.append(states[at])
@@ -167,12 +170,41 @@ class TrieEncoder:
         return self._lengths
 
 
+Encoded = tuple[int, str, str]
+
+
+class Memory(dict[str, Encoded]):
+    """Encodings by text. Once they take more than about ``most`` bytes, the older half is forgotten."""
+
+    def __init__(self, most: int):
+        super().__init__()
+        self.most, self.size = most, 0
+
+    def add(self, found: dict[str, Encoded]) -> None:
+        self.update(found)
+        self.size += _bytes(found)
+        if self.size > self.most:
+            newest = dict(list(self.items())[len(self) // 2:])
+            self.clear()
+            self.size = _bytes(newest)
+            if self.size <= self.most:
+                self.update(newest)
+            else:
+                self.size = 0
+
+
+def _bytes(found: dict[str, Encoded]) -> int:
+    """Roughly what entries take: some 320 bytes each, and up to eight a character for ids and names."""
+    return 320 * len(found) + 8 * sum(map(len, found))
+
+
 class TextEncoder:
-    """Encodes and decodes whole texts. What stands between white space is encoded once and
-    remembered; of these pieces, up to twice ``remembered`` are kept, those met last. Up to ``remembered``
-    words, which pieces share, are kept too."""
+    """Encodes and decodes whole texts. What stands between white space, a piece, is encoded once for
+    each group of texts. Most pieces of a corpus never come again, so those met in one group only
+    are kept apart from those met again, and don't drive them out. ``memory`` bounds in bytes
+    what is kept from one group to the next."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered: int = 200_000):
+    def __init__(self, vocabulary: Vocabulary, memory: int = 80_000_000):
         self.trie = TrieEncoder(vocabulary)
         self.letters = byte_letters()
         self.names = {i: t for t, i in vocabulary.ids.items()} | {i: t for t, i in vocabulary.special.items()}
@@ -181,10 +213,7 @@ class TextEncoder:
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
         self.special_ids = vocabulary.special
         self.normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        self.known: dict[str, tuple[int, str, str]] = {}
-        self.older: dict[str, tuple[int, str, str]] = {}
-        self.words: dict[str, tuple[int, str, str]] = {}
-        self.remembered = remembered
+        self.again, self.once, self.words = Memory(memory // 2), Memory(memory // 4), Memory(memory // 4)
 
     def pieces(self, text: str) -> list[str]:
         """What stands between white space, in order; the strings of special tokens stay whole."""
@@ -199,92 +228,91 @@ class TextEncoder:
             return [p for p in regex.split(r"[\t-\r\x85\p{Z}]+", text) if p]
         return text.split()
 
-    def learn(self, pieces: set[str]) -> None:
-        """Encode the words of all pieces not met yet in one walk."""
-        new = pieces - self.known.keys()
-        if len(self.known) + len(new) > self.remembered:
-            self.older, self.known, new = self.known, {}, pieces
-        unmet = []
-        for piece in new:
-            if piece in self.older:
-                self.known[piece] = self.older[piece]
+    def encode(self, pieces: set[str]) -> dict[str, Encoded]:
+        """The encoding of each piece; those not remembered are encoded in one walk."""
+        found, back, unmet = {}, {}, []
+        for piece in pieces:
+            if piece in self.again:
+                found[piece] = self.again[piece]
+            elif piece in self.once:
+                found[piece] = back[piece] = self.once[piece]
             elif piece in self.special_ids:
-                self.known[piece] = self._written([self.special_ids[piece]])
+                found[piece] = self._written([self.special_ids[piece]])
             else:
                 unmet.append(piece)
-        if not unmet:
-            return
+        new = self._encode_new(unmet) if unmet else {}
+        self.again.add(back)
+        self.once.add(new)
+        return found | new
+
+    def _encode_new(self, pieces: list[str]) -> dict[str, Encoded]:
         # All pieces go through the normaliser and the pattern as one text, a line for each.
-        found = self.pattern.findall(self.normal.normalize_str("\n".join(unmet)))
+        found = self.pattern.findall(self.normal.normalize_str("\n".join(pieces)))
         distinct = set(found) - {"\n"}
-        if len(self.words) + len(distinct) > self.remembered:
-            self.words = {}
+        encoded = {w: self.words[w] for w in distinct if w in self.words}
         spelled = {w: w if w.isascii() and w.isprintable() else "".join([self.letters[b] for b in w.encode()])
-                   for w in distinct - self.words.keys()}
+                   for w in distinct - encoded.keys()}
         walked = self.trie.encode(set(spelled.values()))
-        encoded = self.words
-        encoded.update({w: self._written(walked[letters]) for w, letters in spelled.items()})
-        lines, parts = iter(unmet), []
-        for word in found:
+        new = {w: self._written(walked[letters]) for w, letters in spelled.items()}
+        self.words.add(new)
+        encoded |= new
+        out, lines, parts = {}, iter(pieces), []
+        for word in [*found, "\n"]:
             if word == "\n":
-                self.known[next(lines)] = parts[0] if len(parts) == 1 else _joined(parts)
+                out[next(lines)] = parts[0] if len(parts) == 1 else _joined(parts)
                 parts = []
             else:
                 parts.append(encoded[word])
-        self.known[next(lines)] = _joined(parts)
+        return out
 
-    def _written(self, ids: list[int]) -> tuple[int, str, str]:
+    def _written(self, ids: list[int]) -> Encoded:
         """How many tokens there are, their ids and their names."""
         if len(ids) == 1:
             return 1, self.numbers[ids[0]], self.names[ids[0]]
         return len(ids), " ".join([self.numbers[i] for i in ids]), " ".join([self.names[i] for i in ids])
 
 
-def _joined(parts: list[tuple[int, str, str]]) -> tuple[int, str, str]:
+def _joined(parts: list[Encoded]) -> Encoded:
     """The tokens of several words as those of one piece."""
     return sum([n for n, _, _ in parts]), " ".join([ids for _, ids, _ in parts]), " ".join([text for _, _, text in parts])
 
 
-_encoders: dict[str, TextEncoder] = {}
-
-
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
                  results: str = "n_tokens long, ids_sha256 string, decoded_sha256 string") -> DataFrame:
     """Each row of ``docs`` as ``row``, with those of these columns that ``results`` names:
 
     ``n_tokens``; ``ids``, the token ids; ``decoded``, the tokens of these ids joined by spaces as the
     vocabulary spells them; and ``ids_sha256`` and ``decoded_sha256``, digests of the decimal ids
-    joined by spaces and of the decoded text. A null or empty text has no tokens.
+    joined by spaces and of the decoded text. A null or empty text has no tokens, an empty table gives
+    an empty result, and repeated rows and other columns stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     names = [part.split()[0] for part in results.split(",")]
 
+    encoders: list[TextEncoder] = []  # each task gets this list empty, so that its encoder ends with it
+
     def run(texts: pa.Array) -> list[pa.Array]:
-        # Python workers serve many tasks; the encoder and its memory serve them all.
-        encoder = _encoders.get(vocabulary_key)
-        if encoder is None:
-            _encoders.clear()
-            encoder = _encoders[vocabulary_key] = TextEncoder(shared.value)
-        out: dict[str, list] = {name: [] for name in names}
+        if not encoders:
+            encoders.append(TextEncoder(shared.value))
+        encoder, out = encoders[0], {name: [] for name in names}
         for group in _groups(texts):
             split = [encoder.pieces(text) for text in group]
             gc.disable()  # millions of small objects, none of them in cycles
             try:
-                encoder.learn(set().union(*split))
+                known = encoder.encode(set().union(*split))
             finally:
                 gc.enable()
             for pieces in split:
-                found = [encoder.known[p] for p in pieces]
+                found = [known[p] for p in pieces]
                 for name in names:
                     out[name].append(_RESULTS[name](found))
         return [pa.array(out[name], _TYPES.get(name, pa.string())) for name in names]
 
-    vocabulary_key = hashlib.md5(repr((len(vocabulary.ids), vocabulary.split, list(vocabulary.merges)[-1])).encode()).hexdigest()
     return beside_rows(docs, text_col, run, results)
 
 
-def _groups(texts: pa.Array, characters: int = 4_000_000) -> Iterable[list[str]]:
-    """Texts a few million characters at a time; a null is an empty text."""
+def _groups(texts: pa.Array, characters: int = 1_000_000) -> Iterable[list[str]]:
+    """Texts about a million characters at a time; a null is an empty text."""
     group, size = [], 0
     for text in texts:
         group.append(text.as_py() or "")
@@ -300,7 +328,7 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-_RESULTS: dict[str, Callable[[list[tuple[int, str, str]]], object]] = {
+_RESULTS: dict[str, Callable[[list[Encoded]], object]] = {
     "n_tokens": lambda found: sum([n for n, _, _ in found]),
     # An array takes a tenth of the memory of a list of Python numbers.
     "ids": lambda found: np.array(" ".join([ids for n, ids, _ in found if n]).split(), dtype=np.int32),
