@@ -115,6 +115,17 @@ def test_languages_are_told_apart(spark, odd_docs, no_docs):
     assert kernel_langid.identify(docs, nothing).where("lang_pred != 'und'").count() == 0
 
 
+def test_more_than_64_languages_are_all_learned(spark, odd_docs):
+    letters = [chr(c) for c in range(0x561, 0x561 + 38)]
+    rows = [(i, " ".join(letters[(i % 70) // 2] + letters[(i % 70 * 7 + k) % 38] + letters[i % 2] for k in range(i, i + 9)), "own", i)
+            for i in range(700)]
+    docs = spark.createDataFrame(rows, odd_docs.schema)
+    labels = docs.select("doc_id", F.format_string("l%02d", F.col("doc_id") % 70).alias("lang"))
+    model = kernel_langid.fit_languages(docs, labels)
+    assert len(model.languages) == 70
+    assert len(kernel_langid.fit_languages(docs, labels, settings=kernel_langid.KernelSettings(documents=75)).languages) == 70
+
+
 def test_toxic_words_are_found_in_disguise(spark, odd_docs, no_docs):
     # Mild insults stand in for toxic texts; all texts are made up.
     texts = [(i, prose(i, 50) + (" idiot " + prose(i + 1000, 20) + " moron " + prose(i + 2000, 3) if i % 4 == 0 else ""), "own", i)
@@ -140,7 +151,7 @@ def test_copied_toxic_text_leaves_room_for_real_insults(spark, odd_docs):
              for i in range(400)]
     docs = spark.createDataFrame(texts, odd_docs.schema)
     labels = docs.select("doc_id", (F.col("doc_id") % 4 < 2).cast("int").alias("toxic"))
-    lexicon = toxic_lexicon.fit_lexicon(docs, labels, settings=toxic_lexicon.LexiconSettings(stems=50))
+    lexicon = toxic_lexicon.fit_lexicon(docs, labels)
     assert "idio" in lexicon.weights and not any("q" in stem for stem in lexicon.weights)
 
 

@@ -22,12 +22,13 @@ from tradewatch.llm.textbytes import ALNUM_WORDS, LOWER, chunks, grams
 
 @dataclass(frozen=True)
 class KernelSettings:
-    """``per_language`` documents are learned from at most, ``landmarks`` of all of them serve for
-    comparison. Languages beyond the ``languages`` commonest aren't learned."""
+    """``per_language`` documents of each language are learned from at most, and ``documents`` in all:
+    with very many languages, fewer of each. ``landmarks`` of them serve for comparison, or four
+    for each language if that is more."""
 
     per_language: int = 400
     landmarks: int = 256
-    languages: int = 64
+    documents: int = 25_600
     grams: tuple[int, ...] = (2, 3, 4)
     buckets: int = 1 << 14
     ridge: float = 1e-2
@@ -71,7 +72,7 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang", settings: KernelSettings = KernelSettings()) -> LanguageModel:
     """Learn from the documents for which ``labels`` has a language that isn't null."""
-    sample = labelled_sample(docs, labels, id_col, text_col, lang_col, settings.per_language, settings.languages)
+    sample = labelled_sample(docs, labels, id_col, text_col, lang_col, settings.per_language, settings.documents)
 
     def pack(texts: pa.Array) -> list[pa.Array]:
         rows = [np.packbits(x.astype(bool), axis=1) for x in presence(texts, settings)]
@@ -84,7 +85,7 @@ def fit_languages(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         return LanguageModel([], np.zeros((settings.buckets, 0), np.float32), np.zeros(0))
     bits = np.frombuffer(b"".join(b for _, b in known), dtype=np.uint8).reshape(len(known), -1)
     texts = _unit(np.unpackbits(bits, axis=1).astype(np.float32))
-    place = np.random.default_rng(6).permutation(len(known))[:settings.landmarks]
+    place = np.random.default_rng(6).permutation(len(known))[:max(settings.landmarks, 4 * len(languages))]
     marks = texts[np.sort(place)]
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > 1e-6 * values[-1]

@@ -252,9 +252,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``component_id`` is the smallest id that can be reached over links, the row's own included;
     ``kept`` marks the row that carries it. A text that is null or has no words has an empty set
-    and no links. Rows that share an id are one document whose texts are linked. A row without
-    an id takes part in nothing: its component is null and it is kept. Other columns are ignored,
-    and an empty table gives an empty result.
+    and no links. Rows that share an id are one document whose texts are linked: all carry one
+    component. To compare rows instead, number them first. A row without an id takes part in
+    nothing: its component is null and it is kept. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     signed = stored(signatures(docs, id_col, text_col, settings), "signatures")
     classes = stored(signed.where("digest is not null and doc_id is not null")
@@ -281,11 +282,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     member = stored(member.join(sizes, "cluster").select("doc_id", "cluster", "blocks").distinct(), "clusters")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     tasks = in_blocks(texts.join(member.hint("shuffle_hash"), "doc_id"), F.col("cluster"), F.col("blocks"), F.col("doc_id"))
-    reached = connected_components(true_links(tasks, settings), "a", "b")
+    own = signed.where("digest is not null").select("doc_id", "digest")
+    several = own.groupBy("doc_id").agg(F.min("digest").alias("one"), F.max("digest").alias("other")).where("one != other")
+    shared = own.join(several, "doc_id", "left_semi").join(classes, "digest").select("doc_id", "class_id")
+    reached = connected_components(true_links(tasks, settings).union(shared), "a", "b")
 
     classes = (classes.join(reached.toDF("class_id", "component"), "class_id", "left")
                .select("digest", F.coalesce("component", "class_id").alias("component")))
-    component = F.coalesce("component", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     (component.eqNullSafe(F.col("doc_id"))).alias("kept")))

@@ -52,13 +52,18 @@ def _spans(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))), ",")
 
 
+def _counts(found: Column, names: tuple[str, ...]) -> list[Column]:
+    """How many findings there are of each kind."""
+    kinds = F.transform(found, lambda f: f["kind"])
+    return [(F.size(kinds) - F.size(F.array_remove(kinds, name))).cast("long").alias(f"n_{name}") for name in names]
+
+
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the secrets in each document."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     rows, _ = secret_ledger.scan_history(docs)
     found = F.col("findings")
-    kinds = F.transform(found, lambda f: f["kind"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    counts = _counts(found, BASE_KINDS)
     base = F.filter(found, lambda f: f["kind"].isin(*BASE_KINDS))
     return rows.select(F.col("row.doc_id").alias("doc_id"), *counts, F.sha2(_spans(base), 256).alias("base_sha256"),
                        _spans(found).alias("spans"))
@@ -117,9 +122,9 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the personal data in each document; counts and digest cover the patterns' finds."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found, kind = F.col("spans"), personal_data.KINDS
+    found = F.col("spans")
     clear = F.filter(found, lambda f: f["clear"])
-    counts = [F.size(F.filter(clear, lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in kind]
+    counts = _counts(clear, personal_data.KINDS)
     return personal_data.find_personal_data(docs, personal_data.fit_spans(docs)).select(
         "row.doc_id", *counts, F.sha2(_spans(clear), 256).alias("base_sha256"), _spans(found).alias("spans"))
 

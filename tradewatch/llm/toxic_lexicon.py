@@ -58,8 +58,8 @@ def fold(text: str) -> str:
 @dataclass(frozen=True)
 class LexiconSettings:
     """``per_label`` documents of each class at most are learned from. A stem has ``shortest`` to
-    ``longest`` letters and at most ``stems`` are kept; each must occur in ``least`` contexts in toxic
-    documents, and ``ratio`` times as often there as in others. ``base`` words are added to every
+    ``longest`` letters; each must occur in ``least`` contexts in toxic documents, and ``ratio`` times
+    as often there as in others. ``base`` words are added to every
     text's length, so that one match in a very short text proves little."""
 
     per_label: int = 3000
@@ -67,7 +67,6 @@ class LexiconSettings:
     longest: int = 12
     least: int = 8
     ratio: float = 10.0
-    stems: int = 5000
     base: int = 25
 
 
@@ -169,7 +168,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     for row in found.collect():  # of stems that begin alike, the one that explains most is kept
         stem, ratio = row
         same = alike[stem[:settings.shortest]]
-        if len(kept) < settings.stems and not any(a.startswith(stem) or stem.startswith(a) for a in same):
+        if not any(a.startswith(stem) or stem.startswith(a) for a in same):
             same.append(stem)
             kept[stem] = math.log(ratio)
     return _with_curve(ToxicLexicon(kept, 1.0, 0.0, settings.base), sample)
