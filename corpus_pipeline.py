@@ -2,6 +2,8 @@
 
 Each stage takes the documents that its predecessor kept and returns those it keeps, with the columns
 of ``documents``; the last returns token ids. Between stages the documents are a Parquet table.
+Null and empty texts pass all stages but may fail the quality model; a repeated row is a near duplicate
+of itself, so one stays. Without documents, every stage returns an empty table.
 """
 
 from __future__ import annotations
@@ -22,9 +24,12 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    dropped = near_dup.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates. Rows are numbered for this, so every row
+    counts for itself, also where an id is repeated or missing."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    found = near_dup.near_duplicates(rows.select("number", "row.text"), "number")
+    dropped = found.where("not kept").select(F.col("doc_id").alias("number"))
+    return rows.join(dropped, "number", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
