@@ -124,3 +124,10 @@ def repair_market_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_analytic_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences between stored trades and their analytic copy, whose missing fills are added."""
     return runs.reconcile_analytic_copy(open_store(spark, data_dir, "reconcile"), AS_OF)
+
+
+def full_history_run(spark: SparkSession, data_dir: str, days: int = 365, cap: int = 0) -> DataFrame:
+    """Everything anew from the landed history of ``days`` days: load, enrich, fit, score; the wallets table."""
+    store = open_store(spark, data_dir, "history-run",
+                       empty=("trades", "wallets", "trade_versions", "alerts", "history_rejects", "log_rejects"))
+    return runs.history_run(store, AS_OF, days, cap)

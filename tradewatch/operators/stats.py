@@ -16,8 +16,17 @@ from tradewatch.config import ENTRY_TIMING_FLOOR, ENTRY_TIMING_TIERS
 from tradewatch.functions.columns import MICROS_PER_HOUR, days_between_trunc, safe_ratio
 
 
+def exact_sum(amount: str) -> Column:
+    """A sum of dollars as a decimal, so that it doesn't depend on the order of rows."""
+    return F.sum(F.col(amount).try_cast("decimal(38,12)"))
+
+
+MAKER_MARKETS = ("maker string, condition_id string, rows long, amounts long, max_usdc double, "
+                 "sum_usdc decimal(38,12), first_at timestamp, last_at timestamp")
+
+
 def maker_markets(trades: DataFrame) -> DataFrame:
-    """One row per (maker, market): rows, amount count, largest, sum and first trade time.
+    """One row per (maker, market): rows, amount count, largest, sum, first and last trade time.
 
     Rows with a null market form their own group (``condition_id`` null), which counts toward
     the maker's totals but is not a market.
@@ -27,8 +36,24 @@ def maker_markets(trades: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count("usdc_amount").alias("amounts"),
                  F.max("usdc_amount").alias("max_usdc"),
-                 F.sum("usdc_amount").alias("sum_usdc"),
-                 F.min("traded_at").alias("first_at")))
+                 exact_sum("usdc_amount").alias("sum_usdc"),
+                 F.min("traded_at").alias("first_at"),
+                 F.max("traded_at").alias("last_at")))
+
+
+def merged_maker_markets(parts: DataFrame) -> DataFrame:
+    """The :func:`maker_markets` rows of all trades, from those of parts of them."""
+    return (parts.groupBy("maker", "condition_id")
+            .agg(F.sum("rows").alias("rows"), F.sum("amounts").alias("amounts"), F.max("max_usdc").alias("max_usdc"),
+                 F.sum("sum_usdc").cast("decimal(38,12)").alias("sum_usdc"), F.min("first_at").alias("first_at"),
+                 F.max("last_at").alias("last_at")))
+
+
+def wallet_markets(per_market: DataFrame) -> DataFrame:
+    """:func:`maker_markets` rows under the names of a report."""
+    return per_market.select("maker", "condition_id", F.col("rows").alias("trade_count"),
+                             F.col("sum_usdc").cast("double").alias("total_usdc"), F.col("max_usdc").alias("max_trade_usdc"),
+                             F.col("first_at").alias("first_trade_at"), F.col("last_at").alias("last_trade_at"))
 
 
 def maker_totals(per_market: DataFrame) -> DataFrame:
@@ -39,10 +64,10 @@ def maker_totals(per_market: DataFrame) -> DataFrame:
         F.sum("rows").alias("trade_count"),
         F.count("condition_id").alias("unique_markets"),
         F.max("max_usdc").alias("_max"),
-        F.sum("sum_usdc").alias("_sum"),
+        F.sum("sum_usdc").cast("double").alias("_sum"),
         F.sum("amounts").alias("_amounts"),
         F.min("first_at").alias("first_trade_at"),
-        F.max(F.when(in_market, F.coalesce("sum_usdc", F.lit(0.0)))).alias("_top_volume"),
+        F.max(F.when(in_market, F.coalesce(F.col("sum_usdc").cast("double"), F.lit(0.0)))).alias("_top_volume"),
         F.max(F.when(in_market, F.col("rows"))).alias("_top_rows"))
 
 
@@ -98,7 +123,7 @@ def wallet_stats_approx(trades: DataFrame, log2_slots: int = 12) -> DataFrame:
         F.count(F.lit(1)).alias("trade_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg("condition_id", log2_slots)).alias("unique_markets"),
         F.max("usdc_amount").alias("_max"),
-        F.sum("usdc_amount").alias("_sum"),
+        exact_sum("usdc_amount").cast("double").alias("_sum"),
         F.count("usdc_amount").alias("_amounts"),
         F.min("traded_at").alias("first_trade_at")))
     return finish_stats(agg).select(*STAT_COLUMNS)

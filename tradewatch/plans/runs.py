@@ -86,7 +86,7 @@ def load_history(store: TableStore, as_of: datetime, after: datetime | None = No
 
     Records count only when their time is strictly after ``after``; by default that is the newest
     stored history trade, or ``as_of - days`` when none is stored. Rejected records go to the
-    quarantine table with their reason; each page with kept trades publishes a batch alert.
+    quarantine table with their reason, once each however often they are read; each page with kept trades publishes a batch alert.
     Returns the appended trades.
     """
     pages = store.read("history_pages")
@@ -99,9 +99,10 @@ def load_history(store: TableStore, as_of: datetime, after: datetime | None = No
             .withColumn("price", F.col("price_value")).select(*ingest.HISTORY_TRADE_COLUMNS))
     taken = ingest.cap_pages(pages, kept, cap)
     kept_taken = kept.join(taken, "page_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-    store.append("history_rejects",
-                 classified.filter(~F.col("status").isin("accepted", "small"))
-                 .select("page_id", "position", "id", F.col("status").alias("reason")), f"{label}-rejects")
+    rejected = (classified.filter(~F.col("status").isin("accepted", "small"))
+                .select("page_id", "position", "id", F.col("status").alias("reason")))
+    store.append("history_rejects", rejected.join(store.read("history_rejects"), ["page_id", "position"], "left_anti"),
+                 f"{label}-rejects")
     appended = tables.append_trades(store.read("trades"), kept_taken, None)
     written = write_new_trades(store, appended, as_of, label)
     remember_history_time(store, written)
@@ -119,6 +120,7 @@ def load_history(store: TableStore, as_of: datetime, after: datetime | None = No
 
 
 POLLED_FILLS = "last_poll_fills"  # fills the last poll could load, whether stored before or not
+RESCORE_DUE = "rescore_due"  # fills loaded since the last whole rescore; a crash in between keeps them due
 
 
 @one_step
@@ -151,7 +153,9 @@ def poll_live(store: TableStore, as_of: datetime, cursor: int | None | str = STO
     written = write_new_trades(store, appended, as_of, label)
     count = written.count()
     store.set_state("last_trade_block", int(head))
-    store.set_state(POLLED_FILLS, incoming.count())
+    polled = incoming.count()
+    store.set_state(POLLED_FILLS, polled)
+    store.set_state(RESCORE_DUE, store.state.get(RESCORE_DUE, 0) + polled)
     if count:
         store.publish(alert_rows(store.spark, as_of, [
             ("live_trade", f"Loaded {count} live trades up to block {head}", {"count": str(count)})]), f"{label}-alert")
@@ -195,6 +199,7 @@ def detect_anomalies(store: TableStore, as_of: datetime, config: ForestConfig =
     started = time.time()
     fitted = forest.fit_isolation_forest(features, config, n)
     raw = forest.isolation_scores(features, fitted, n, config).persist(StorageLevel.MEMORY_AND_DISK)
+    store.publish(alert_rows(store.spark, as_of, [("info", f"Isolation forest fitted on {n} wallets", None)]), f"{label}-fitted")
     scaled = forest.normalize_anomaly(raw)
     log.info("fitted and applied the forest in %.1fs", time.time() - started)
     registered = wallets.select(F.col("address").alias("maker"), F.lit(True).alias("registered"))
@@ -207,7 +212,6 @@ def detect_anomalies(store: TableStore, as_of: datetime, config: ForestConfig =
     with store.step():
         store.replace("wallets", tables.merge_wallet_columns(wallets, updates, ["anomaly_score"]), label)
         store.publish(alert_rows(store.spark, as_of, [
-            ("info", f"Isolation forest fitted on {n} wallets", None),
             ("info", f"Model run complete: {high} wallets at or above {scoring.model_fires}",
              {"count": str(high)})]), f"{label}-alerts")
     features.unpersist()
@@ -259,29 +263,43 @@ def score_frame(trades: DataFrame, wallets: DataFrame, as_of: datetime, config:
                                share=F.col("volume_share"), config=config).select(*rules.SCORE_COLUMNS)
 
 
-def rescore_all(store: TableStore, as_of: datetime, prefix: str = "") -> DataFrame:
+def rescore_all(store: TableStore, as_of: datetime, prefix: str = "", per_market: DataFrame | None = None) -> DataFrame:
     """Refit the model and write fresh anomaly scores, then score every wallet with them. Both steps
-    share one aggregate of the trades."""
-    per_market = stats.maker_markets(store.read("trades")).persist(StorageLevel.MEMORY_AND_DISK)
+    share one aggregate of the trades per maker and market: ``per_market``, if the caller keeps it."""
+    if per_market is None:
+        per_market = stats.maker_markets(store.read("trades"))
+    per_market = per_market.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         detect_anomalies(store, as_of, label=f"{prefix}model", per_market=per_market)
-        return score_all_wallets(store, as_of, label=f"{prefix}scores", per_market=per_market)
+        with store.step():
+            scores = score_all_wallets(store, as_of, label=f"{prefix}scores", per_market=per_market)
+            store.set_state(RESCORE_DUE, 0)
+        return scores
     finally:
         per_market.unpersist()
 
 
+def announced_rescore(store: TableStore, as_of: datetime, fills: int, rescore: Callable[[], object], label: str) -> None:
+    """Enrich, then rescore, with a system alert before and after."""
+
+    def tell(text: str, when: str) -> None:
+        store.publish(alert_rows(store.spark, as_of, [("system", f"{text} after {fills} new fills", {"count": str(fills)})]),
+                      f"{label}-{when}")
+
+    tell("Rescoring", "start")
+    enrich_deposits(store, as_of, label=f"{label}-enrich")
+    rescore()
+    tell("Rescored", "end")
+
+
 def poll_and_rescore(store: TableStore, as_of: datetime) -> DataFrame:
-    """One cycle of the live loop: poll, and after a poll that read fills, enrich, refit the model and
-    rescore everyone. Returns the final wallets table."""
+    """One cycle of the live loop: poll, and if fills were read since the last rescore, enrich, refit the
+    model and rescore everyone. A rescore that a crash cut off is made up for by the next cycle.
+    Returns the final wallets table."""
     poll_live(store, as_of)
-    count = store.state[POLLED_FILLS]
+    count = store.state.get(RESCORE_DUE, 0)
     if count:
-        store.publish(alert_rows(store.spark, as_of, [
-            ("info", f"Rescoring after {count} new fills", {"count": str(count)})]), "cycle-start")
-        run_pipeline(store, as_of, "enrich")
-        run_pipeline(store, as_of, "score")
-        store.publish(alert_rows(store.spark, as_of, [
-            ("info", f"Rescored after {count} new fills", {"count": str(count)})]), "cycle-end")
+        announced_rescore(store, as_of, count, lambda: rescore_all(store, as_of), "cycle")
     return store.read("wallets").select(*WALLET_COLUMNS)
 
 
@@ -345,6 +363,17 @@ def run_pipeline(store: TableStore, as_of: datetime, mode: str = "full") -> Data
     return wallets.select(*WALLET_COLUMNS)
 
 
+def history_run(store: TableStore, as_of: datetime, days: int = LOADS.rebuild_days, cap: int = LOADS.rebuild_cap) -> DataFrame:
+    """Load the last ``days`` of landed history, capped at ``cap`` kept trades (0: no cap), then enrich, fit
+    the model and score. Returns the final wallets table."""
+    store.publish(alert_rows(store.spark, as_of, [
+        ("system", f"Full run started: {days} days of history, trade cap {cap}", {"days": str(days), "cap": str(cap)})]), "run-start")
+    load_history(store, as_of, after=as_of - timedelta(days=days), cap=cap, label="history-run")
+    enrich_deposits(store, as_of)
+    rescore_all(store, as_of)
+    return store.read("wallets").select(*WALLET_COLUMNS)
+
+
 def fresh_rebuild(store: TableStore, as_of: datetime, days: int = LOADS.rebuild_days,
                   cap: int = LOADS.rebuild_cap) -> DataFrame:
     """Rebuild the trade store from empty tables: ``days`` of history capped at ``cap`` kept

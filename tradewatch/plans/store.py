@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import json
 import logging
-import os
 import threading
 import uuid
 from collections.abc import Iterator
@@ -61,7 +60,7 @@ class TableStore:
             return store
         for name in schemas.TABLES:
             path = table_path(base_dir, name) if base_dir else None
-            store.tables[name] = [] if name in empty or path is None or not _exists(path) else [path]
+            store.tables[name] = [path] if path and name not in empty and _exists(spark, path) else []
         return store
 
     def read(self, name: str) -> DataFrame:
@@ -89,12 +88,25 @@ class TableStore:
     def replace(self, name: str, rows: DataFrame, label: str) -> DataFrame:
         """Write a full new version of ``name`` and make it current; returns the written rows."""
         folder = self._new_folder(name, label)
-        cols = [f.name for f in schemas.TABLES[name].fields]
-        rows.select(*cols).write.mode("errorifexists").parquet(folder)
+        self._write(name, rows, folder)
         self.tables[name] = [folder]
         self.commit()
         return self.read(name)
 
+    def _write(self, name: str, rows: DataFrame, folder: str, clustered: bool = False) -> None:
+        """Write rows of table ``name``; trades and their analytic copy get a folder for each date."""
+        out = rows.select(*[f.name for f in schemas.TABLES[name].fields])
+        if name not in ("trades", "trade_versions"):
+            out.write.mode("errorifexists").parquet(folder)
+            return
+        # Range-partitioning on (date, maker, hash) writes each date into few files, splits busy
+        # dates and makers over several tasks, and sorts by maker so row groups can be skipped.
+        dated = out.withColumn(TRADE_DATE, F.to_date("traded_at"))
+        if not clustered:
+            dated = dated.repartitionByRange(TRADE_DATE, "maker", "tx_hash")
+        (dated.sortWithinPartitions(TRADE_DATE, "maker")
+         .write.mode("errorifexists").partitionBy(TRADE_DATE).parquet(folder))
+
     def append(self, name: str, rows: DataFrame, label: str, clustered: bool = False) -> DataFrame:
         """Append ``rows`` to ``name`` as a new folder; trades are partitioned by trade date.
 
@@ -103,19 +115,8 @@ class TableStore:
         rows as written.
         """
         folder = self._new_folder(name, label)
-        cols = [f.name for f in schemas.TABLES[name].fields]
-        out = rows.select(*cols)
-        if name in ("trades", "trade_versions"):
-            # Range-partitioning on (date, maker, hash) writes each date into few files, splits busy
-            # dates and makers over several tasks, and sorts by maker so row groups can be skipped.
-            dated = out.withColumn(TRADE_DATE, F.to_date("traded_at"))
-            if not clustered:
-                dated = dated.repartitionByRange(TRADE_DATE, "maker", "tx_hash")
-            (dated.sortWithinPartitions(TRADE_DATE, "maker")
-             .write.mode("errorifexists").partitionBy(TRADE_DATE).parquet(folder))
-        else:
-            out.write.mode("errorifexists").parquet(folder)
-        written = self.spark.read.schema(schemas.TABLES[name]).parquet(folder).select(*cols)
+        self._write(name, rows, folder, clustered)
+        written = self.spark.read.schema(schemas.TABLES[name]).parquet(folder).select(*schemas.TABLES[name].names)
         if not written.isEmpty():  # quiet polls leave the table as it is
             self.tables.setdefault(name, []).append(folder)
             self.commit()
@@ -201,8 +202,15 @@ class TableStore:
         self.append("alerts", alerts, label)
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path)
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder, on whatever file system Spark finds it."""
+    try:
+        spark.read.schema("found string").parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def alert_rows(spark: SparkSession, at: datetime, events: list[tuple[str, str, dict[str, str] | None]]) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradewatch import schemas
 from tradewatch.config import CHAIN, ChainConfig
 from tradewatch.operators import enrich, ingest, reports, stats, tables
-from tradewatch.plans import runs
+from tradewatch.plans import runs, sums
 from tradewatch.plans.store import TableStore, alert_rows
 from tradewatch.sources.landed import read_history_records, read_transfers
 
@@ -67,16 +67,11 @@ def start(frame: DataFrame, store: TableStore, stream: str, apply: Callable[[Dat
 
 def appended_rows(store: TableStore, table: str, stream: str) -> DataFrame:
     """Rows a stream appended to ``table`` over all its batches."""
-    cols = [f.name for f in schemas.TABLES[table].fields]
     folders = [p for p in store.tables.get(table, [])
                if p.rsplit("/", 1)[-1].split("-", 1)[-1].startswith(stream + "-b")]
     if not folders:
         return store.spark.createDataFrame([], schemas.TABLES[table])
-    out = None
-    for f in folders:
-        part = store.spark.read.schema(schemas.TABLES[table]).parquet(f).select(*cols)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return store.read_folders(table, folders)
 
 
 # ---------------------------------------------------------------- loads
@@ -87,20 +82,72 @@ def live_fills_batch(store: TableStore, as_of: datetime, chain: ChainConfig = CH
     register makers and publish a live-trade alert."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        label = f"{stream}-b{batch_id}"
-        fills = ingest.live_fills(batch, store.read("chain_blocks"), chain).persist()
-        store.append("log_rejects", fills.filter(F.col("reason").isNotNull())
-                     .select("tx_hash", "log_index", "block_number", "reason"), f"{label}-rejects")
-        incoming = ingest.fills_to_trades(fills.filter(F.col("reason").isNull()))
-        appended = tables.append_trades(store.read("trades"), None, incoming)
-        written = runs.write_new_trades(store, appended, as_of, label)
-        count = written.count()
-        if count:
-            head = written.agg(F.max("block_number")).first()[0]
-            store.set_state("last_trade_block", int(head))
-            store.publish(alert_rows(store.spark, as_of, [
-                ("live_trade", f"Loaded {count} live trades", {"count": str(count)})]), f"{label}-alert")
-        fills.unpersist()
+        load_fills(store, as_of, ingest.live_fills(batch, store.read("chain_blocks"), chain), f"{stream}-b{batch_id}")
+
+    return apply
+
+
+def load_fills(store: TableStore, as_of: datetime, fills: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Quarantine the ``fills`` that have a reason and append the others once each.
+
+    Returns the trades written and how many fills could be loaded, whether stored before or not.
+    """
+    fills = fills.persist()
+    store.append("log_rejects", fills.filter(F.col("reason").isNotNull())
+                 .select("tx_hash", "log_index", "block_number", "reason"), f"{label}-rejects")
+    incoming = ingest.fills_to_trades(fills.filter(F.col("reason").isNull()))
+    loadable = incoming.count()
+    appended = tables.append_trades(store.read("trades"), None, incoming)
+    written = runs.write_new_trades(store, appended, as_of, label)
+    count = written.count()
+    if count:
+        head = written.agg(F.max("block_number")).first()[0]
+        store.set_state("last_trade_block", int(head))
+        store.publish(alert_rows(store.spark, as_of, [
+            ("live_trade", f"Loaded {count} live trades", {"count": str(count)})]), f"{label}-alert")
+    fills.unpersist()
+    return written, loadable
+
+
+def fills_with_late_blocks(logs: DataFrame, blocks: DataFrame, wait: str, chain: ChainConfig = CHAIN) -> DataFrame:
+    """Decodable fills of a log stream, each once its block has come in a stream of blocks.
+
+    Either stream may be ahead by up to ``wait``, counted from when a row was read. A fill still without
+    its block by then comes out with the reason ``missing_block``. What waits is kept in Spark's
+    state store, so it survives a restart.
+    """
+    fills = (ingest.classify_fill_logs(ingest.select_fill_logs(logs, chain)).filter(F.col("reason").isNull())
+             .withColumn("log_read_at", F.current_timestamp()).withWatermark("log_read_at", "0 seconds"))
+    times = (blocks.select(F.col("block_number").alias("_block"), "block_time", F.current_timestamp().alias("block_read_at"))
+             .withWatermark("block_read_at", "0 seconds"))
+    limit = F.expr(f"interval {wait}")
+    joined = fills.join(times, (F.col("block_number") == F.col("_block"))
+                        & (F.col("block_read_at") >= F.col("log_read_at") - limit)
+                        & (F.col("block_read_at") <= F.col("log_read_at") + limit), "leftOuter")
+    return joined.withColumn("reason", F.when(F.col("block_time").isNull(), F.lit("missing_block"))).drop(
+        "_block", "log_read_at", "block_read_at")
+
+
+def undecodable_fills(logs: DataFrame, chain: ChainConfig = CHAIN) -> DataFrame:
+    """The exchange's fill logs that no block could make loadable."""
+    return (ingest.classify_fill_logs(ingest.select_fill_logs(logs, chain)).filter(F.col("reason").isNotNull())
+            .select("tx_hash", "log_index", "block_number", "reason"))
+
+
+def waiting_fills_batch(store: TableStore, as_of: datetime, stream: str = "late-blocks"):
+    """Load the fills whose block has come, and quarantine those that waited too long."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        load_fills(store, as_of, batch, f"{stream}-b{batch_id}")
+
+    return apply
+
+
+def rejects_batch(store: TableStore, stream: str = "undecodable"):
+    """Quarantine logs at once."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store.append("log_rejects", batch, f"{stream}-b{batch_id}")
 
     return apply
 
@@ -162,7 +209,7 @@ def maker_total_updates(trades: DataFrame) -> DataFrame:
     """Streaming per-maker running totals: rows, amounts, largest, sum, first time (state store)."""
     return (trades.filter(F.col("maker").isNotNull()).groupBy("maker")
             .agg(F.count(F.lit(1)).alias("trade_count"), F.count("usdc_amount").alias("amounts"),
-                 F.max("usdc_amount").alias("_max"), F.sum("usdc_amount").alias("_sum"),
+                 F.max("usdc_amount").alias("_max"), stats.exact_sum("usdc_amount").cast("double").alias("_sum"),
                  F.min("traded_at").alias("first_trade_at")))
 
 
@@ -299,15 +346,46 @@ def feeds_from_state(store: TableStore, limit: int = 100) -> DataFrame:
 # ---------------------------------------------------------------- rescoring
 
 
+def sums_batch(store: TableStore, stream: str = "wallet-markets"):
+    """Add a batch of trades to the stored sums per maker and market."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sums.add_to_sums(store, batch, f"{stream}-b{batch_id}")
+
+    return apply
+
+
+def logs_to_scores_batch(store: TableStore, as_of: datetime, chain: ChainConfig = CHAIN, stream: str = "service"):
+    """Load a batch of raw logs; if it held loadable fills, enrich, refit the model and rescore everyone.
+
+    All of it takes effect together. A batch that a stop cut off is applied again as a whole, so no
+    rescore is lost.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        label = f"{stream}-b{batch_id}"
+        sums.start_sums(store, f"{label}-start")
+        fills = ingest.live_fills(batch, store.read("chain_blocks"), chain)
+        written, loadable = load_fills(store, as_of, fills, label)
+        if loadable:
+            sums.add_to_sums(store, written, label)
+            runs.announced_rescore(store, as_of, loadable, lambda: runs.rescore_all(
+                store, as_of, prefix=f"{label}-", per_market=sums.current_sums(store)), label)
+
+    return apply
+
+
 def rescore_batch(store: TableStore, as_of: datetime, stream: str = "rescore"):
-    """After a batch with rows: store them, then enrich, refit the model and rescore everyone."""
+    """After a batch with rows: store them, then enrich, refit the model and rescore everyone, from sums
+    that only the batch's own rows are added to."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = f"{stream}-b{batch_id}"
         if batch.isEmpty():
             return
-        store.append("trades", batch.select(*schemas.TRADE_COLUMNS), label)
+        sums.start_sums(store, f"{label}-start")
+        sums.add_to_sums(store, store.append("trades", batch.select(*schemas.TRADE_COLUMNS), label), label)
         runs.enrich_deposits(store, as_of, label=f"{label}-enrich")
-        runs.rescore_all(store, as_of, prefix=f"{label}-")
+        runs.rescore_all(store, as_of, prefix=f"{label}-", per_market=sums.current_sums(store))
 
     return apply
