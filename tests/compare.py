@@ -1,4 +1,8 @@
-"""Compare a Spark result with a DuckDB result as multisets of rows, floats to ten digits."""
+"""Compare a Spark result with a DuckDB result as multisets of rows, floats to ten digits.
+
+Two floats that lie at either side of a rounding edge are equal if they differ by a share of 1e-12 at most:
+exact sums and sums of doubles differ in their last bits.
+"""
 
 from __future__ import annotations
 
@@ -56,6 +60,12 @@ def canon(v):
     return v
 
 
+def alike(one: tuple, other: tuple) -> bool:
+    """Whether two rows are equal but for the last bits of their floats."""
+    return all(math.isclose(x, y, rel_tol=1e-12) if isinstance(x, float | np.floating) and isinstance(y, float | np.floating)
+               else canon(x) == canon(y) for x, y in zip(one, other))
+
+
 def rows_of(df: pd.DataFrame, columns: list[str]) -> Counter:
     return Counter(tuple(canon(x) for x in row) for row in df[columns].itertuples(index=False, name=None))
 
@@ -72,6 +82,12 @@ def assert_same(spark_df, duck_df: pd.DataFrame, columns: list[str] | None = Non
     a, b = rows_of(got, columns), rows_of(duck_df, columns)
     only_spark = a - b
     only_duck = b - a
+    if only_spark and len(only_spark) == len(only_duck) < 20:
+        raw = [[r for r in df[columns].itertuples(index=False, name=None) if tuple(canon(x) for x in r) in only]
+               for df, only in ((got, only_spark), (duck_df, only_duck))]
+        if len(raw[0]) == len(raw[1]) and all(any(alike(x, y) for y in raw[1]) for x in raw[0]) and all(
+                any(alike(x, y) for x in raw[0]) for y in raw[1]):
+            return
     assert not only_spark and not only_duck, (
         f"{sum(only_spark.values())} rows only in result, e.g. {list(only_spark)[:3]}; "
         f"{sum(only_duck.values())} rows only in SQL, e.g. {list(only_duck)[:3]}")

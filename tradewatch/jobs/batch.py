@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT_AS_OF, LOADS, SCORING
-from tradewatch.operators import backtest, enrich, forest, ingest, reports, rules, stats, tables
+from tradewatch.operators import (backtest, bursts, enrich, forest, gains, ingest, networks, reports, rules, stats,
+                                  tables)
 from tradewatch.plans.runs import score_frame
 from tradewatch.sources.landed import read_history_records as flatten_history
 from tradewatch.sources.landed import read_transfers as flatten_transfers
@@ -334,3 +335,24 @@ def backtest_first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wallet, the day on which the documented rules would first have fired."""
     return backtest.first_alerts(_t(spark, data_dir, "trades"), _t(spark, data_dir, "wallets"),
                                  _t(spark, data_dir, "markets"))
+
+
+def suspicion_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses ranked by how closely cash transfers link them to flagged wallets."""
+    return networks.suspicion_spread(networks.transfer_links(_t(spark, data_dir, "transfer_pages")), _t(spark, data_dir, "wallets"))
+
+
+def coordinated_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of wallets that trade the same market within a minute of each other."""
+    return networks.coordinated_wallets(_t(spark, data_dir, "trades"))
+
+
+def trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's trading split at pauses of half an hour or more."""
+    return bursts.trading_bursts(_t(spark, data_dir, "trades"))
+
+
+def entry_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per wallet, live entry prices against each token's last price before its market ended."""
+    fills = ingest.live_fills(_t(spark, data_dir, "chain_logs"), _t(spark, data_dir, "chain_blocks"))
+    return gains.entry_gains(fills.filter(F.col("reason").isNull()), _t(spark, data_dir, "outcome_tokens"), _t(spark, data_dir, "markets"))

@@ -251,8 +251,8 @@ def attach_block_time(decoded: DataFrame, blocks: DataFrame) -> DataFrame:
     return decoded.join(blocks.select("block_number", "block_time"), "block_number", "left")
 
 
-def fills_to_trades(timed: DataFrame, asset_markets: DataFrame | None = None) -> DataFrame:
-    """Decoded, timed fills as trade rows.
+def fills_to_trades(timed: DataFrame, asset_markets: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded, timed fills as trade rows, with the columns ``keep`` beside them.
 
     When the maker gives asset 0 (cash), cash is the maker amount, shares the taker amount and
     the token the taker's; otherwise the legs swap. ``usdc_amount = cash / 1e6``; ``price =
@@ -272,12 +272,13 @@ def fills_to_trades(timed: DataFrame, asset_markets: DataFrame | None = None) ->
         F.when(shares == 0, F.lit(0.0)).otherwise(cash / shares).alias("price"),
         "block_number",
         F.col("block_time").alias("traded_at"),
+        *keep,
     )
     if asset_markets is not None:
         lookup = asset_markets.select("asset_id", F.col("condition_id").alias("_market"))
         trades = (trades.join(lookup, "asset_id", "left")
                   .withColumn("condition_id", F.coalesce(F.col("_market"), F.col("asset_id")))
-                  .select(*TRADE_COLUMNS))
+                  .select(*TRADE_COLUMNS, *keep))
     return trades
 
 

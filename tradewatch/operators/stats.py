@@ -18,11 +18,11 @@ from tradewatch.functions.columns import MICROS_PER_HOUR, days_between_trunc, sa
 
 def exact_sum(amount: str) -> Column:
     """A sum of dollars as a decimal, so that it doesn't depend on the order of rows."""
-    return F.sum(F.col(amount).try_cast("decimal(38,12)"))
+    return F.sum(F.col(amount).try_cast("decimal(38,18)"))
 
 
 MAKER_MARKETS = ("maker string, condition_id string, rows long, amounts long, max_usdc double, "
-                 "sum_usdc decimal(38,12), first_at timestamp, last_at timestamp")
+                 "sum_usdc decimal(38,18), first_at timestamp, last_at timestamp")
 
 
 def maker_markets(trades: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def merged_maker_markets(parts: DataFrame) -> DataFrame:
     """The :func:`maker_markets` rows of all trades, from those of parts of them."""
     return (parts.groupBy("maker", "condition_id")
             .agg(F.sum("rows").alias("rows"), F.sum("amounts").alias("amounts"), F.max("max_usdc").alias("max_usdc"),
-                 F.sum("sum_usdc").cast("decimal(38,12)").alias("sum_usdc"), F.min("first_at").alias("first_at"),
+                 F.sum("sum_usdc").cast("decimal(38,18)").alias("sum_usdc"), F.min("first_at").alias("first_at"),
                  F.max("last_at").alias("last_at")))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradewatch import schemas
 from tradewatch.config import CHAIN, ChainConfig
-from tradewatch.operators import enrich, ingest, reports, stats, tables
+from tradewatch.operators import bursts, enrich, ingest, reports, stats, tables
 from tradewatch.plans import runs, sums
 from tradewatch.plans.store import TableStore, alert_rows
 from tradewatch.sources.landed import read_history_records, read_transfers
@@ -355,6 +355,15 @@ def sums_batch(store: TableStore, stream: str = "wallet-markets"):
     return apply
 
 
+def bursts_batch(store: TableStore, stream: str = "bursts"):
+    """Add the bursts within a batch of trades to those stored; they are joined when read."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sums.add_part(store, "bursts", bursts.burst_parts(batch), bursts.BURSTS, bursts.joined_parts, f"{stream}-b{batch_id}")
+
+    return apply
+
+
 def logs_to_scores_batch(store: TableStore, as_of: datetime, chain: ChainConfig = CHAIN, stream: str = "service"):
     """Load a batch of raw logs; if it held loadable fills, enrich, refit the model and rescore everyone.
 
