@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT_AS_OF, LOADS, SCORING
 from tradewatch.operators import (backtest, bursts, enrich, forest, gains, ingest, networks, reports, rules, stats,
-                                  tables)
+                                  tables, volumes)
 from tradewatch.plans.runs import score_frame
 from tradewatch.sources.landed import read_history_records as flatten_history
 from tradewatch.sources.landed import read_transfers as flatten_transfers
@@ -356,3 +356,8 @@ def entry_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per wallet, live entry prices against each token's last price before its market ended."""
     fills = ingest.live_fills(_t(spark, data_dir, "chain_logs"), _t(spark, data_dir, "chain_blocks"))
     return gains.entry_gains(fills.filter(F.col("reason").isNull()), _t(spark, data_dir, "outcome_tokens"), _t(spark, data_dir, "markets"))
+
+
+def volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading volume by day, feed and market with every subtotal."""
+    return volumes.volume_report(_t(spark, data_dir, "trades"))

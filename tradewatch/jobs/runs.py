@@ -131,3 +131,13 @@ def full_history_run(spark: SparkSession, data_dir: str, days: int = 365, cap: i
     store = open_store(spark, data_dir, "history-run",
                        empty=("trades", "wallets", "trade_versions", "alerts", "history_rejects", "log_rejects"))
     return runs.history_run(store, AS_OF, days, cap)
+
+
+def score_new_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly scores of makers that came after the last model run, without a refit."""
+    return runs.score_new_wallets(open_store(spark, data_dir, "new-wallets"), AS_OF)
+
+
+def trade_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of trade sizes and wallet scores per feed and day, and over all days."""
+    return runs.trade_percentiles(open_store(spark, data_dir, "percentiles"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradewatch.config import CHAIN, FOREST, LOADS, SCORING, ChainConfig, ForestConfig, ScoringConfig
-from tradewatch.operators import enrich, forest, ingest, repair, reports, rules, stats, tables
+from tradewatch.operators import enrich, forest, half_space, ingest, repair, reports, rules, stats, tables, volumes
 from tradewatch.plans.store import TableStore, alert_rows
 from tradewatch.schemas import TRADE_COLUMNS, WALLET_COLUMNS
 from tradewatch.sources.landed import read_history_records, read_transfers
@@ -303,6 +303,41 @@ def poll_and_rescore(store: TableStore, as_of: datetime) -> DataFrame:
     return store.read("wallets").select(*WALLET_COLUMNS)
 
 
+@one_step
+def score_new_wallets(store: TableStore, as_of: datetime, config: half_space.HalfSpaceConfig = half_space.HalfSpaceConfig(),
+                      label: str = "new-wallets") -> DataFrame:
+    """Give makers without a stored model score one at once: ``(maker, anomaly_score, registered)``.
+
+    The first call counts the known wallets in half-space trees and stores the counts; later ones
+    only look them up, so a maker's score doesn't change with who else is new. Scores of registered
+    makers are written into a new wallets snapshot.
+    """
+    wallets = store.read("wallets")
+    listed = wallets.select(F.col("address").alias("maker"), F.lit(True).alias("registered"), F.col("anomaly_score").isNotNull().alias("known"))
+    features = stats.wallet_features(store.read("trades"), wallets, as_of).join(listed, "maker", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    if "half_space_masses" not in store.tables:
+        known = features.filter("known")
+        ranges = store.replace_named("half_space_ranges", half_space.feature_ranges(known), half_space.RANGES, label)
+        store.replace_named("half_space_masses", half_space.cell_masses(known, ranges, config), half_space.MASSES, label)
+    new = features.filter(~F.coalesce("known", F.lit(False)))
+    scores = half_space.half_space_scores(new, store.read_named("half_space_ranges", half_space.RANGES),
+                                          store.read_named("half_space_masses", half_space.MASSES), config)
+    folder = store.write_result("new-scores", scores.join(listed.select("maker", "registered"), "maker", "left").select(
+        "maker", "anomaly_score", F.coalesce("registered", F.lit(False)).alias("registered")))
+    features.unpersist()
+    written = store.spark.read.parquet(folder)
+    updates = written.filter("registered").select(F.col("maker").alias("address"), "anomaly_score")
+    store.replace("wallets", tables.merge_wallet_columns(wallets, updates, ["anomaly_score"]), label)
+    return written
+
+
+def trade_percentiles(store: TableStore, label: str = "percentiles") -> DataFrame:
+    """Percentiles of trade sizes and scores per feed and day and over all days, from daily summaries that
+    are stored and can be merged into any longer period."""
+    summaries = volumes.daily_summaries(store.read("trades"), store.read("wallets"))
+    return volumes.percentiles(store.replace_named("daily_summaries", summaries, volumes.SUMMARIES, label))
+
+
 @one_step
 def repair_market_ids(store: TableStore, as_of: datetime, label: str = "repair") -> DataFrame:
     """Fill in unknown markets of stored trades, write a new snapshot and report the numbers."""
