@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewatch.config import DEFAULT_AS_OF, LOADS, SCORING
-from tradewatch.operators import (backtest, bursts, enrich, forest, gains, ingest, networks, reports, rules, stats,
-                                  tables, volumes)
+from tradewatch.operators import (backtest, bursts, cases, enrich, forest, gains, ingest, networks, reports, rules,
+                                  shifts, stats, tables, volumes)
 from tradewatch.plans.runs import score_frame
 from tradewatch.sources.landed import read_history_records as flatten_history
 from tradewatch.sources.landed import read_transfers as flatten_transfers
@@ -361,3 +361,18 @@ def entry_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading volume by day, feed and market with every subtotal."""
     return volumes.volume_report(_t(spark, data_dir, "trades"))
+
+
+def volume_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a wallet's trading volume shifted lastingly."""
+    return shifts.volume_shifts(_t(spark, data_dir, "trades"))
+
+
+def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One case per wallet with critical alerts, with what it has traded since."""
+    return cases.alert_cases(_t(spark, data_dir, "alerts"), _t(spark, data_dir, "wallets"), _t(spark, data_dir, "trades"))
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smoothed share of known-bad wallets at each global score."""
+    return cases.calibrate_scores(_t(spark, data_dir, "wallets"), _t(spark, data_dir, "watchlist"))

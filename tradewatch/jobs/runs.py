@@ -141,3 +141,8 @@ def score_new_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of trade sizes and wallet scores per feed and day, and over all days."""
     return runs.trade_percentiles(open_store(spark, data_dir, "percentiles"))
+
+
+def compact_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the trade store as few files for each date; all trades."""
+    return runs.compact_trades(open_store(spark, data_dir, "compact"), AS_OF)

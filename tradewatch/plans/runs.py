@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tradewatch.config import CHAIN, FOREST, LOADS, SCORING, ChainConfig, ForestConfig, ScoringConfig
 from tradewatch.operators import enrich, forest, half_space, ingest, repair, reports, rules, stats, tables, volumes
+from tradewatch.plans import sums
 from tradewatch.plans.store import TableStore, alert_rows
 from tradewatch.schemas import TRADE_COLUMNS, WALLET_COLUMNS
 from tradewatch.sources.landed import read_history_records, read_transfers
@@ -348,6 +349,7 @@ def repair_market_ids(store: TableStore, as_of: datetime, label: str = "repair")
             F.count_if(F.col("block_number") == 0).alias("history"), F.count(F.lit(1)).alias("total")).first()
 
     before = unknown()
+    sums.drop_sums(store)
     written = store.replace("trades", repair.repair_market_ids(
         store.read("trades"), store.read("outcome_tokens"), read_history_records(store.read("history_pages"))), label)
     left = unknown()
@@ -359,6 +361,29 @@ def repair_market_ids(store: TableStore, as_of: datetime, label: str = "repair")
     return written
 
 
+def files_per_date(store: TableStore) -> DataFrame:
+    """In how many files the stored trades of each date lie."""
+    placed = store.read("trades").select(F.to_date("traded_at").alias("day"), F.input_file_name().alias("file"))
+    return placed.groupBy("day").agg(F.count_distinct("file").alias("files"))
+
+
+@one_step
+def compact_trades(store: TableStore, as_of: datetime, label: str = "compact") -> DataFrame:
+    """Rewrite the trades, which many loads have split into small files, as few files for each date.
+
+    No row changes. The old files stay, and are read until the new ones are complete. The numbers of files
+    per date before and after are kept as results, and their totals are published.
+    """
+    before = store.write_result("files-before", files_per_date(store))
+    written = store.replace("trades", store.read("trades"), label)
+    after = store.write_result("files-after", files_per_date(store))
+    counts = [store.spark.read.parquet(folder).agg(F.sum("files")).first()[0] or 0 for folder in (before, after)]
+    store.publish(alert_rows(store.spark, as_of, [
+        ("info", f"Trades compacted: {counts[0]} files by date before, {counts[1]} after",
+         {"before": str(counts[0]), "after": str(counts[1])})]), f"{label}-alert")
+    return written
+
+
 @one_step
 def reconcile_analytic_copy(store: TableStore, as_of: datetime, label: str = "reconcile") -> DataFrame:
     """Report where the analytic copy departs from the stored trades, and append the fills it lacks."""
