@@ -58,10 +58,11 @@ def _counts(found: Column, names: tuple[str, ...]) -> list[Column]:
     return [(F.size(kinds) - F.size(F.array_remove(kinds, name))).cast("long").alias(f"n_{name}") for name in names]
 
 
-def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and places of the secrets in each document."""
+def secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Counts and places of the secrets in each document. With the folder of a ``ledger``, only texts that it
+    doesn't know are scanned, and it learns them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    rows, _ = secret_ledger.scan_history(docs)
+    rows = secret_ledger.scan_with_ledger(docs, ledger) if ledger else secret_ledger.scan_history(docs)[0]
     found = F.col("findings")
     counts = _counts(found, BASE_KINDS)
     base = F.filter(found, lambda f: f["kind"].isin(*BASE_KINDS))

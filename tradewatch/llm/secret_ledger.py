@@ -13,6 +13,7 @@ from functools import reduce
 from operator import and_, or_
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +114,25 @@ def scan_history(versions: DataFrame, ledger: DataFrame | None = None, text_col:
     return joined.union(clean), additions
 
 
+def scan_with_ledger(versions: DataFrame, folder: str, text_col: str = "text", rules: RuleSet = RULES) -> DataFrame:
+    """The rows of :func:`scan_history`, with the ledger kept as Parquet in ``folder``.
+
+    What the ledger knows is not scanned again, and what this run scanned is appended to it. The folder must be
+    shared by all machines; it need not exist yet.
+    """
+    spark = versions.sparkSession
+    try:
+        ledger = spark.read.schema(LEDGER).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = None
+    rows, additions = scan_history(versions, ledger, text_col, rules)
+    rows = stored(rows, "scanned")  # before the ledger grows
+    additions.write.mode("append").parquet(folder)
+    return rows
+
+
 def redact(rows: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """The rows of ``scan_history`` with every finding in their text replaced by ``mark``."""
     text, found = F.col("row")[text_col], F.col("findings")
