@@ -117,3 +117,16 @@ def test_the_live_cycle_rescores_only_after_new_fills(spark, sf0001):
     assert store.tables["wallets"][:len(scored)] == scored
     messages = [r["message"] for r in store.read("alerts").filter("message LIKE 'Rescor%'").collect()]
     assert len(messages) == 2
+
+
+def test_busy_markets_are_dealt_anew_between_join_and_grouping(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (batch.backtest_first_alert, batch.flagged_market_activity):
+            plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+            joins = [line for line in plan.splitlines() if "Exchange hashpartitioning(condition_id" in line and "_part" in line]
+            groups = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "maker" in line and "condition_id" in line]
+            assert len(joins) == 2 and groups
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

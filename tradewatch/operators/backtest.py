@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradewatch.config import SCORING, ScoringConfig
 from tradewatch.functions.columns import MICROS_PER_DAY, round4, safe_ratio
 from tradewatch.operators.rules import factor_columns, rule_score
-from tradewatch.operators.stats import timing_tier
+from tradewatch.operators.stats import timing_tier, with_market_ends
 
 BEFORE = (Window.unboundedPreceding, Window.currentRow)
 
@@ -24,11 +24,10 @@ def first_alerts(trades: DataFrame, wallets: DataFrame, markets: DataFrame,
     being negative, which the loads ensure: a market's volume then only grows.
     """
     day = F.date_from_unix_date(F.floor(F.unix_micros("traded_at") / F.lit(MICROS_PER_DAY)).cast("int"))
-    ends = markets.select("condition_id", "end_time")
+    timed = (trades.filter(F.col("maker").isNotNull() & F.col("traded_at").isNotNull())
+             .select("maker", "condition_id", "usdc_amount", "traded_at", day.alias("day")))
     per_market = (
-        trades.filter(F.col("maker").isNotNull() & F.col("traded_at").isNotNull())
-        .select("maker", "condition_id", "usdc_amount", "traded_at", day.alias("day"))
-        .join(ends, "condition_id", "left")
+        with_market_ends(timed, markets)
         .groupBy("maker", "condition_id", "day")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("usdc_amount").alias("usdc"),
              F.max("usdc_amount").alias("largest"), F.min("traded_at").alias("first_at"),

@@ -19,7 +19,7 @@ from tradewatch.functions.columns import (
 )
 from tradewatch.operators.ordering import global_positions, top_positions
 from tradewatch.operators.rules import FACTOR_COLUMNS, blend_scores, explain, factor_columns
-from tradewatch.operators.stats import wallet_stats
+from tradewatch.operators.stats import wallet_stats, with_market_ends
 
 LIST_COLUMNS = ["rank", "address", "insider_score", "anomaly_score", "global_score", "flagged",
                 "first_deposit_at", "scored_at", "total", "pages"]
@@ -77,9 +77,8 @@ def flagged_market_activity(trades: DataFrame, wallets: DataFrame, markets: Data
     """
     lead = F.unix_micros("end_time") - F.unix_micros("traded_at")
     late = (lead >= 0) & (lead < F.lit(late_hours * MICROS_PER_HOUR))
-    per_maker = (trades.filter(F.col("condition_id") != "0")
-                 .select("condition_id", "maker", "usdc_amount", "traded_at")
-                 .join(markets.select("condition_id", "end_time"), "condition_id", "left")
+    known = trades.filter(F.col("condition_id") != "0").select("condition_id", "maker", "usdc_amount", "traded_at")
+    per_maker = (with_market_ends(known, markets)
                  .groupBy("condition_id", "maker")
                  .agg(F.count(F.lit(1)).alias("rows"), F.sum("usdc_amount").alias("usdc"),
                       F.sum(F.when(late, F.col("usdc_amount"))).alias("late_usdc")))

@@ -138,6 +138,17 @@ def market_concentration(trades: DataFrame) -> DataFrame:
 UNKNOWN_MARKET = "0"
 
 
+def with_market_ends(trades: DataFrame, markets: DataFrame, parts: int = 16) -> DataFrame:
+    """``trades`` with their market's ``end_time``, null where the market is unknown.
+
+    Each market is entered ``parts`` times and its trades are dealt among these, so that no task gets all
+    trades of a busy market, in the join or in a grouping after it.
+    """
+    ends = markets.select("condition_id", "end_time", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("_part"))
+    dealt = trades.withColumn("_part", F.pmod(F.xxhash64("maker", "traded_at"), F.lit(parts).cast("long")))
+    return dealt.join(ends, ["condition_id", "_part"], "left").drop("_part")
+
+
 def timing_tier(end_time: Column, traded_at: Column) -> Column:
     """Timing tier of one trade by its lead, the time from the trade to its market's end."""
     lead = F.unix_micros(end_time) - F.unix_micros(traded_at)
