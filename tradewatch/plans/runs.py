@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import wraps
 
 from pyspark import StorageLevel
@@ -332,10 +332,18 @@ def score_new_wallets(store: TableStore, as_of: datetime, config: half_space.Hal
     return written
 
 
-def trade_percentiles(store: TableStore, label: str = "percentiles") -> DataFrame:
+def trade_percentiles(store: TableStore, label: str = "percentiles", since: date | None = None) -> DataFrame:
     """Percentiles of trade sizes and scores per feed and day and over all days, from daily summaries that
-    are stored and can be merged into any longer period."""
-    summaries = volumes.daily_summaries(store.read("trades"), store.read("wallets"))
+    are stored and can be merged into any longer period.
+
+    With ``since``, only trades from that day on are read. Earlier days keep their stored summaries, with the
+    wallet scores of their time.
+    """
+    trades = store.read_days("trades", since) if since else store.read("trades")
+    summaries = volumes.daily_summaries(trades, store.read("wallets"))
+    if since:
+        earlier = store.read_named("daily_summaries", volumes.SUMMARIES).filter(F.col("day") < F.lit(since))
+        summaries = summaries.unionByName(earlier)
     return volumes.percentiles(store.replace_named("daily_summaries", summaries, volumes.SUMMARIES, label))
 
 

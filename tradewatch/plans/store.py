@@ -17,10 +17,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,9 @@ from tradewatch.sources.tables import table_path
 
 log = logging.getLogger("tradewatch")
 
-TRADE_DATE = "trade_date"
+#: Tables with a folder for each write and, in it, one for each date. Spark reads both as columns.
+DATED = ("trades", "trade_versions")
+BATCH, TRADE_DATE = "batch", "trade_date"
 MANIFEST = "version long, saved string"
 
 
@@ -80,10 +82,33 @@ class TableStore:
         return (self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
                 .select(*cols))
 
+    def read_days(self, name: str, first: date, last: date | None = None) -> DataFrame:
+        """Rows of ``trades`` or ``trade_versions`` from day ``first`` to day ``last``, or to the newest.
+
+        Of what the store wrote, only the folders of these dates are opened. The given input has none
+        and is filtered by time.
+        """
+        schema, own = schemas.TABLES[name], f"{self.work_dir}/{name}"
+        folders = self.tables.get(name, [])
+        dated = [folder for folder in folders if folder.startswith(f"{own}/{BATCH}=")]
+        until = last + timedelta(days=1) if last else None
+
+        def within(column: str) -> Column:
+            after = F.col(column) >= F.lit(first)
+            return after & (F.col(column) < F.lit(until)) if until else after
+
+        rows = self.read_folders(name, [folder for folder in folders if folder not in dated]).filter(within("traded_at"))
+        if not dated:
+            return rows
+        placed = T.StructType([*schema, T.StructField(BATCH, T.StringType()), T.StructField(TRADE_DATE, T.DateType())])
+        found = self.spark.read.schema(placed).option("basePath", own).parquet(*dated)
+        return rows.unionByName(found.filter(within(TRADE_DATE)).select(*schema.names))
+
     def _new_folder(self, name: str, label: str) -> str:
         self._seq += 1
         # The last part keeps clear of folders that a run left behind when it was cut off.
-        return f"{self.work_dir}/{name}/{self._seq:05d}-{label}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self._seq:05d}-{label}-{uuid.uuid4().hex[:8]}"
+        return f"{self.work_dir}/{name}/{BATCH}={folder}" if name in DATED else f"{self.work_dir}/{name}/{folder}"
 
     def replace(self, name: str, rows: DataFrame, label: str) -> DataFrame:
         """Write a full new version of ``name`` and make it current; returns the written rows."""
@@ -96,7 +121,7 @@ class TableStore:
     def _write(self, name: str, rows: DataFrame, folder: str, clustered: bool = False) -> None:
         """Write rows of table ``name``; trades and their analytic copy get a folder for each date."""
         out = rows.select(*[f.name for f in schemas.TABLES[name].fields])
-        if name not in ("trades", "trade_versions"):
+        if name not in DATED:
             out.write.mode("errorifexists").parquet(folder)
             return
         # Range-partitioning on (date, maker, hash) writes each date into few files, splits busy
