@@ -160,3 +160,20 @@ def test_exceptions_and_longest_matches():
     automaton = lexicon.automaton()
     assert toxic_lexicon.measure("a trash can", automaton, 25) == 0
     assert toxic_lexicon.measure("what trash", automaton, 25) == pytest.approx(200 / 27)
+
+
+def test_one_stands_for_either_letter():
+    automaton = toxic_lexicon.ToxicLexicon({"clow": 2.0, "idio": 2.0}, 1.0, 0.0, 25).automaton()
+    assert toxic_lexicon.measure("a c1own and an 1diot", automaton, 25) == pytest.approx(400 / 30)
+    assert toxic_lexicon.measure("11 of 1 l1ne", automaton, 25) == 0
+
+
+def test_exceptions_are_learned_from_clean_texts(spark, odd_docs):
+    # A mild insult stands in for toxic texts; all texts are made up.
+    texts = [(i, prose(i, 30) + (" idiot " + prose(i + 1000, 20) if i % 4 == 0 else " idiot proof plans" if i % 40 == 1 else ""), "own", i)
+             for i in range(400)]
+    docs = spark.createDataFrame(texts, odd_docs.schema)
+    lexicon = toxic_lexicon.fit_lexicon(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    assert "idiot proof " in lexicon.exceptions and "idiot " not in lexicon.exceptions
+    automaton = lexicon.automaton()
+    assert toxic_lexicon.measure("an idiot proof plan", automaton, 25) == 0 < toxic_lexicon.measure("an idiot proofs it", automaton, 25)

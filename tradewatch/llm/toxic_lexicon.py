@@ -7,16 +7,18 @@ A stem counts where a word begins, unless an exception phrase covers it. The sum
 to the text's length, give the score.
 
 The lexicon is learned from labelled documents: stems that toxic documents use, in many different
-contexts, and others hardly ever do.
+contexts, and others hardly ever do. So are exceptions: words and pairs of words that hold a stem, but
+that clean documents use as often as toxic ones.
 """
 
 from __future__ import annotations
 
 import math
+import re
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import ahocorasick
 import numpy as np
@@ -31,7 +33,7 @@ from tradewatch.llm.tables import beside_rows, stored
 HOMOGLYPHS = dict(zip("авеёзікмнорстухѕјԁԛԝαβεικνορτυχ", "abee3ikmhopctyxsjdqwabeiknoptux"))
 #: Digits and signs used as letters.
 SUBSTITUTES = dict(zip("013457@$", "oieastas"))
-#: Harmless phrases that hold a word often used as an insult; each is matched where a word begins.
+#: Harmless phrases known before learning; each is matched where a word begins.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "clownfish", "pond scum")
 
 
@@ -48,6 +50,9 @@ class _Folding(dict):
 
 
 _folding = _Folding()
+#: The same with ``1`` read as ``l``, for texts in which it stands beside a letter.
+_folding_ell = _Folding({ord("1"): "l"})
+_DISGUISED_ONE = re.compile(r"[^\W\d_]1|1[^\W\d_]")
 
 
 def fold(text: str) -> str:
@@ -55,18 +60,28 @@ def fold(text: str) -> str:
     return " " + text.translate(_folding)
 
 
+def readings(text: str) -> list[str]:
+    """The folded text with a space behind, and once more if a ``1`` in it may stand for ``l`` as well as
+    for ``i``. Both have the same length. A word that uses it for both letters isn't recognised."""
+    found = [fold(text) + " "]
+    if "1" in text and _DISGUISED_ONE.search(text):
+        found.append(" " + text.translate(_folding_ell) + " ")
+    return found
+
+
 @dataclass(frozen=True)
 class LexiconSettings:
     """``per_label`` documents of each class at most are learned from. A stem has ``shortest`` to
     ``longest`` letters; each must occur in ``least`` contexts in toxic documents, and ``ratio`` times
-    as often there as in others. ``base`` words are added to every
-    text's length, so that one match in a very short text proves little."""
+    as often there as in others. An exception must occur in ``harmless`` clean documents. ``base`` words
+    are added to every text's length, so that one match in a very short text proves little."""
 
     per_label: int = 3000
     shortest: int = 4
     longest: int = 12
     least: int = 8
     ratio: float = 10.0
+    harmless: int = 5
     base: int = 25
 
 
@@ -97,18 +112,18 @@ def measure(text: str | None, automaton: ahocorasick.Automaton, base: int) -> fl
     """
     if not text or not len(automaton):
         return 0.0
-    folded = fold(text)
     at: dict[int, tuple[int, float]] = {}
-    for end, (length, weight) in automaton.iter(folded):
-        start = end - length + 1
-        if length > at.get(start, (0, 0.0))[0]:
-            at[start] = (length, weight)
+    for folded in readings(text):
+        for end, (length, weight) in automaton.iter(folded):
+            start = end - length + 1
+            if length > at.get(start, (0, 0.0))[0]:
+                at[start] = (length, weight)
     total = sum(weight for _, weight in at.values())
     return 100 * total / (len(folded.split()) + base) if total else 0.0
 
 
 def _stem_counts(sample: DataFrame, settings: LexiconSettings) -> DataFrame:
-    """``(label, stem, n)``: how many words begin with the stem, counted per batch of texts."""
+    """``(stem, toxic, clean)``: how many words begin with the stem in documents of each class."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,11 +132,46 @@ def _stem_counts(sample: DataFrame, settings: LexiconSettings) -> DataFrame:
                 for word, times in Counter(fold(text or "").split()).items():
                     for n in range(settings.shortest, min(len(word), settings.longest) + 1):
                         found[label, word[:n]] += times
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in found], pa.int32()), pa.array([k[1] for k in found], pa.string()),
-                 pa.array(list(found.values()), pa.int64())], ["label", "stem", "n"])
+            yield _counted(found)
+
+    return _by_class(sample.select(F.col("label").cast("int"), "text").mapInArrow(count, _COUNTS))
+
+
+_COUNTS = "label int, stem string, n long"
+
+
+def _counted(found: Counter) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([k[0] for k in found], pa.int32()), pa.array([k[1] for k in found], pa.string()),
+         pa.array(list(found.values()), pa.int64())], ["label", "stem", "n"])
+
+
+def _by_class(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("stem").agg(
+        F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
+        F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"))
+
+
+def _harmless_phrases(sample: DataFrame, stems: dict[str, float], size: dict[int, int], settings: LexiconSettings) -> list[str]:
+    """Words that begin with one of ``stems``, alone or with the next word, which toxic documents hold no
+    more often than clean ones. Each ends with a space, so that it covers whole words only."""
+    shared = sample.sparkSession.sparkContext.broadcast(frozenset(stems))  # learned from the bounded sample
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for batch in batches:
+            found: Counter = Counter()
+            for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words, own = fold(text or "").split(), set()
+                for word, after in zip(words, [*words[1:], ""]):
+                    if any(word[:n] in known for n in range(settings.shortest, min(len(word), settings.longest) + 1)):
+                        own |= {f"{word} ", f"{word} {after}".rstrip() + " "}
+                found.update((label, phrase) for phrase in own)
+            yield _counted(found)
 
-    return sample.select(F.col("label").cast("int"), "text").mapInArrow(count, "label int, stem string, n long")
+    counts = _by_class(sample.select(F.col("label").cast("int"), "text").mapInArrow(find, _COUNTS))
+    found = counts.where((F.col("clean") >= settings.harmless) & (F.col("toxic") / size[1] <= F.col("clean") / size[0]))
+    return [row["stem"] for row in found.select("stem").orderBy("stem").collect()]
 
 
 def _contexts(sample: DataFrame, stems: DataFrame, settings: LexiconSettings) -> DataFrame:
@@ -156,9 +206,7 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     if len(size) < 2:
         return ToxicLexicon({}, 1.0, math.inf, settings.base)
     counts = stored(
-        _stem_counts(sample, settings).groupBy("stem")
-        .agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
-             F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"))
+        _stem_counts(sample, settings)
         .withColumn("ratio", (F.col("toxic") / size[1]) / ((F.col("clean") + 0.5) / size[0]))
         .where((F.col("toxic") >= settings.least) & (F.col("ratio") >= settings.ratio)), "stems")
     found = (counts.join(_contexts(sample, counts, settings), "stem").where(F.col("contexts") >= settings.least)
@@ -171,7 +219,8 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         if not any(a.startswith(stem) or stem.startswith(a) for a in same):
             same.append(stem)
             kept[stem] = math.log(ratio)
-    return _with_curve(ToxicLexicon(kept, 1.0, 0.0, settings.base), sample)
+    exceptions = (*EXCEPTIONS, *_harmless_phrases(sample, kept, size, settings))
+    return _with_curve(ToxicLexicon(kept, 1.0, 0.0, settings.base, exceptions), sample)
 
 
 def _with_curve(lexicon: ToxicLexicon, sample: DataFrame) -> ToxicLexicon:
@@ -187,8 +236,7 @@ def _with_curve(lexicon: ToxicLexicon, sample: DataFrame) -> ToxicLexicon:
         a, b, c = (w * x * x).sum() + 1e-4, (w * x).sum(), w.sum() + 1e-5
         step = np.array([c * slope_up - b * shift_up, a * shift_up - b * slope_up]) / (a * c - b * b)
         slope, shift = slope + float(np.clip(step[0], -5, 5)), shift + float(np.clip(step[1], -5, 5))
-    return ToxicLexicon(lexicon.weights, slope, -shift / slope if slope > 0 else math.inf, lexicon.base,
-                        lexicon.exceptions)
+    return replace(lexicon, slope=slope, middle=-shift / slope if slope > 0 else math.inf)
 
 
 def _measures(df: DataFrame, lexicon: ToxicLexicon):
