@@ -46,6 +46,7 @@ def test_planted_shifts_are_found_and_steady_wallets_left_alone(spark):
     at = lambda day: datetime(2026, 1, 1, 12) + timedelta(days=day)
     rows = [("up", 10.0 if d < 40 else 100.0, at(d)) for d in range(60)] + [("steady", 10.0 + d % 2, at(d)) for d in range(60)]
     rows += [("spike", 5000.0 if d == 30 else 10.0, at(d)) for d in range(60)]
+    rows += [("even", 0.1, at(d)) for d in range(60)]
     found = shifts.volume_shifts(spark.createDataFrame(rows, "maker string, usdc_amount double, traded_at timestamp")).collect()
     assert {r["maker"] for r in found} == {"up"}
     assert any(r["direction"] == "up" and date(2026, 2, 10) <= r["day"] <= date(2026, 2, 16) for r in found)

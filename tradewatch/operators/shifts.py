@@ -29,7 +29,7 @@ def volume_shifts(trades: DataFrame, slack: float = 0.5, limit: float = 5.0, cli
            .select("maker", F.transform(days, lambda d: F.struct(d.alias("day"), F.coalesce(F.col("by_day")[d], F.lit(0.0)).alias("usdc"))).alias("days"))
            .withColumn("mean", F.aggregate("days", F.lit(0.0), lambda s, d: s + d["usdc"]) / F.size("days"))
            .withColumn("deviation", F.sqrt(F.aggregate("days", F.lit(0.0), lambda s, d: s + F.pow(d["usdc"] - F.col("mean"), 2)) / F.size("days")))
-           .filter("deviation > 0"))
+           .filter(F.array_min("days.usdc") < F.array_max("days.usdc")))  # rounding can leave equal days a deviation above 0
 
     def follow(state, d):
         z = F.greatest(F.lit(-clip), F.least(F.lit(clip), (d["usdc"] - F.col("mean")) / F.col("deviation")))
