@@ -67,6 +67,17 @@ def test_crowded_personal_data_is_told_apart(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs, personal_data.fit_spans(no_docs)).count() == 0
 
 
+def test_the_model_reads_every_passage(spark, odd_docs, monkeypatch):
+    docs = spark.createDataFrame([(i, people(i), "own", i) for i in range(600)], odd_docs.schema)
+    model = personal_data.fit_spans(docs)
+    joined = f"see {CARDS[0]}-{CARDS[1]} there"  # one word, which the card pattern takes as a whole and drops
+    assert personal_data.text_spans(joined, model) == [(4, 2, 20, False), (21, 2, 37, False)]
+    read = []
+    monkeypatch.setattr(model, "spans", lambda text, settings: read.append(text) or [])
+    personal_data.text_spans(f"a {CARDS[0]} b\n+1 (826) - 555\t4081\nme@mail.example.com, in 2020", model)
+    assert read == [CARDS[0], "+1 (826) - 555\t4081", "me@mail.example.com,"]
+
+
 def test_resampling_equals_a_plain_version(spark, odd_docs, odd_texts, no_docs):
     texts = odd_texts | {100 + i: prose(i, 15 + i % 40) for i in range(300)} | {900: "Ä" * 200 + " b " + "long" * 40 + " c"}
     docs = spark.createDataFrame([(i, t, "own", i) for i, t in texts.items()], odd_docs.schema).repartition(7)

@@ -1,10 +1,11 @@
-"""Find personal data in texts: patterns for clear cases, a semi-Markov random field for crowded ones.
+"""Find personal data in texts: by patterns, and by a semi-Markov random field that reads whole texts.
 
 Patterns take e-mail addresses, IP addresses, payment cards and phone numbers that stand apart. They fail
 where such data stands side by side: a pattern runs on into the next number and the whole match is
-dropped. There, a semi-Markov conditional random field (Sarawagi and Cohen, 2004) looks at every span
-of bounded length as a whole, scores it for each kind by learned weights, and dynamic programming picks
-the best cut of the passage into spans and plain tokens.
+dropped. A semi-Markov conditional random field (Sarawagi and Cohen, 2004) looks at every span of
+bounded length as a whole, scores it for each kind by learned weights, and dynamic programming picks
+the best cut of the text into spans and plain tokens. Only a span with an @ or several digits can be
+data, so between passages that hold these there is one cut alone, and each passage is cut by itself.
 
 The weights are learned from the corpus itself. Passages that the patterns explain fully are examples,
 alone and joined end to end, so that the model sees known data side by side.
@@ -35,8 +36,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]")
-#: Neighbouring words that hold a digit or an @, with the single spaces between them.
-_PASSAGE = re.compile(r"(?<!\S)(?=[^\s0-9@]*[0-9@])\S++(?:\x20(?=[^\s0-9@]*[0-9@])\S++)*+")
+#: A word that holds a digit or an @, or no letter at all.
+_WORD = r"(?:(?=[^\s0-9@]*+[0-9@])\S++|(?:[^\w\s]|[\d_])++(?!\S))"
+#: Neighbouring words of this sort on one line. No span that could be data reaches beyond them.
+_PASSAGE = re.compile(rf"(?<!\S){_WORD}(?:[^\S\n]++{_WORD})*+")
 _TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
 
 
@@ -95,9 +98,9 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _unexplained(passage: str, spans: list[tuple[int, int, int]], settings: CrfSettings) -> bool:
-    """Whether enough is left between the spans to hold further data. One word alone is clear to the
-    patterns, whatever it holds."""
-    if " " not in passage:
+    """Whether enough is left between the spans to hold further data, so that the passage is no example to
+    learn from. One word alone with a digit or an @ is taken for what the patterns say."""
+    if sum(1 for word in passage.split() if _HINT.search(word)) < 2:
         return False
     left, at = "", 0
     for start, _, end in spans:
@@ -107,7 +110,8 @@ def _unexplained(passage: str, spans: list[tuple[int, int, int]], settings: CrfS
 
 
 class Passage:
-    """A passage's tokens and its candidate segments: single tokens, and spans that could be data."""
+    """A passage's tokens and its candidate segments: single tokens, and spans that could be data.
+    Those hold an @, or several digits and no letter."""
 
     def __init__(self, text: str, features: dict[str, int], settings: CrfSettings, grow: bool = False):
         tokens = [m.span() for m in _TOKEN.finditer(text)]
@@ -115,15 +119,16 @@ class Passage:
         segments, found = [], []
         mail = "@" in text
         for i, (start, _) in enumerate(tokens):
-            digits, ats = 0, 0
+            digits, ats, letters = 0, 0, False
             for j in range(i, min(i + settings.longest, self.n)):
                 first, end = text[tokens[j][0]], tokens[j][1]
                 digits += end - tokens[j][0] if first in "0123456789" else 0
                 ats += first == "@"
-                if ats and first == " " or ats > 1 or not mail and first.isalpha():
+                letters = letters or first.isalpha()
+                if ats and first.isspace() or ats > 1 or not mail and first.isalpha():
                     if j > i:
                         break
-                typed = (digits >= settings.fewest_digits or ats == 1) and first.isalnum() and not text[start].isspace()
+                typed = (ats == 1 or digits >= settings.fewest_digits and not letters) and first.isalnum() and not text[start].isspace()
                 if typed or j == i:
                     segments.append((i, j + 1, typed, j == i))
                     found.append([features.setdefault(f, len(features)) if grow else features.get(f, 0)
@@ -278,18 +283,13 @@ def text_spans(text: str, model: SpanModel, settings: CrfSettings = CrfSettings(
     """``(start, kind, end, clear)`` of all personal data in order; ``clear`` marks the patterns' own."""
     clear = pattern_spans(text)
     out = [(*span, True) for span in clear]
-    starts, reach = [start for start, _, _ in clear], list(accumulate((end for _, _, end in clear), max))
+    starts, reach = [start for start, _, _ in clear], [0, *accumulate((end for _, _, end in clear), max)]
     for m in _PASSAGE.finditer(text) if _HINT.search(text) else ():
-        first, last = bisect_left(starts, m.start()), bisect_left(starts, m.end())
-        own = [(start - m.start(), kind, end - m.start()) for start, kind, end in clear[first:last]]
-        if first and reach[first - 1] > m.start():  # one that began in the passage before
-            own.insert(0, (0, 0, reach[first - 1] - m.start()))
-        if _unexplained(m[0], own, settings):
-            taken = np.zeros(len(m[0]), dtype=bool)
-            for start, _, end in own:
-                taken[start:end] = True
-            out += [(m.start() + start, kind, m.start() + end, False) for start, kind, end in model.spans(m[0], settings)
-                    if not taken[start:end].any()]
+        if "@" in m[0] or len(_digits(m[0])) >= settings.fewest_digits:
+            for start, kind, end in model.spans(m[0], settings):
+                start, end = m.start() + start, m.start() + end
+                if reach[bisect_left(starts, end)] <= start:  # all that begin before its end are over
+                    out.append((start, kind, end, False))
     return sorted(out)
 
 
