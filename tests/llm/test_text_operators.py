@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 import random
 import re
 
@@ -40,6 +41,21 @@ def test_encoding_equals_the_tokenizers_library(spark, odd_docs, no_docs, odd_te
     assert trie_bpe.encode_texts(no_docs, vocabulary).count() == 0
 
 
+def test_encoder_keeps_nothing_of_texts_it_has_read(vocabulary_path):
+    """Words are random letters, made up for the test; many are longer than the prefixes sought in common."""
+    draw = random.Random(5)
+    library = Tokenizer.from_file(vocabulary_path)
+    encoder = trie_bpe.TextEncoder(trie_bpe.load_vocabulary(vocabulary_path))
+    sizes = []
+    for longest in (150, 90, 20):
+        texts = [" ".join("".join(draw.choices("abcdeinrstüß", k=draw.randint(1, longest))) for _ in range(20))
+                 for _ in range(100)]
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+        sizes.append(len(pickle.dumps(encoder)))
+    assert max(sizes) - min(sizes) < 1000
+
+
 def plain_counts(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)

@@ -1,18 +1,16 @@
 """Byte-pair encoding of a corpus by walking a trie of its distinct words.
 
 If ``t`` is the last token of a prefix's encoding, the tokens before it are the encoding of the rest,
-so one token per prefix describes the encodings of all prefixes. The last token is the one that ends
-the prefix and would not have merged differently with the last token before it. Words are visited in
-sorted order, which is a depth-first walk of their trie: the states of a shared prefix are computed
-once and only the letters after it are new.
+so one token per prefix describes the encodings of all prefixes. The last token is the longest one that
+ends the prefix and would not have merged differently with the last token before it. The trie is walked
+from its root, all prefixes of one length together, and a prefix that several words share is settled once.
 """
 
 from __future__ import annotations
 
-import gc
 import hashlib
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +21,7 @@ from tokenizers import normalizers
 
 from tradewatch.llm.tables import beside_rows
 
-_NEVER = 1 << 60
+_NEVER = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -66,215 +64,234 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
-#: The sizes of tokens too short to be looked up by their ending, longest first.
-_SHORT = (3, 2, 1)
-
-
-def _sizes_by_ending(tokens: Iterable[str]) -> dict[str, tuple[int, ...]]:
-    """For each ending of four letters, the sizes that a token with this ending can have, longest
-    first, and all shorter sizes."""
-    found: dict[str, set[int]] = {}
-    for token in tokens:
-        if len(token) > 3:
-            found.setdefault(token[-4:], set()).add(len(token))
-    return {ending: (*sorted(sizes, reverse=True), *_SHORT) for ending, sizes in found.items()}
+#: Prefixes that words share are sought up to this length. What is longer is settled for each word, and
+#: one by one once so few words are left.
+_SHARED, _FEW = 64, 16
 
 
 class TrieEncoder:
-    """Encodes words of byte letters; remembers which neighbouring tokens stay apart."""
+    """Encodes words given as bytes. Holds the vocabulary as arrays: a trie of its tokens read from their
+    ends, and for each token the merges at either end that made it."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.inner = {t: i for t, i in vocabulary.ids.items() if not t.endswith(vocabulary.suffix)}
-        self.final = {t.removesuffix(vocabulary.suffix): i for t, i in vocabulary.ids.items()
-                      if t.endswith(vocabulary.suffix)}
-        self.apart: dict[int, bool] = {}
-        self.inner_sizes, self.final_sizes = _sizes_by_ending(self.inner), _sizes_by_ending(self.final)
-
-    def _edge(self, token: int, side: int) -> list[tuple[int, int, int]]:
-        """The tokens that stood at one end of ``token`` while it was built, latest first, each with
-        the ranks of the merges that made it and that took it up."""
-        out, taken = [], _NEVER
-        while token in self.vocabulary.parts:
-            pair = self.vocabulary.parts[token]
-            made = self.vocabulary.merges[pair][0]
-            out.append((token, made, taken))
-            taken, token = made, pair[side]
-        return [*out, (token, -1, taken)]
-
-    def _stay_apart(self, left: int, right: int) -> bool:
+        byte = {letter: b for b, letter in enumerate(byte_letters())}
+        self.size = max(vocabulary.ids.values()) + 1
+        edges: dict[int, int] = {}
+        parents, ends = [0], ({}, {})
+        self.lengths = np.zeros(self.size + 1, dtype=np.int32)
+        for token, i in vocabulary.ids.items():
+            node, letters = 0, token.removesuffix(vocabulary.suffix)
+            for letter in reversed(letters):
+                key = node << 8 | byte[letter]
+                node = edges.setdefault(key, len(parents))
+                if node == len(parents):
+                    parents.append(key >> 8)
+            ends[letters != token][node] = i
+            self.lengths[i] = len(letters)
+        self.keys = np.array(sorted(edges), dtype=np.int32)
+        self.nodes = np.array([edges[key] for key in self.keys.tolist()], dtype=np.int32)
+        # Row 0 is for tokens within a word, row 1 for those that end it; -1 stands for no token.
+        self.longest = np.full((2, len(parents)), -1, dtype=np.int32)
+        self.shorter = np.full((2, self.size), -1, dtype=np.int32)
+        for last, found in enumerate(ends):
+            longest = self.longest[last]
+            for node, parent in enumerate(parents):
+                longest[node] = found.get(node, longest[parent])
+                if node in found:
+                    self.shorter[last, found[node]] = longest[parent] if node else -1
+        merges = sorted((left * self.size + right, rank) for (left, right), (rank, _) in vocabulary.merges.items())
+        self.pairs, self.ranks = np.array(merges, dtype=np.int64).reshape(-1, 2).T.copy()
+        self.edges = [self._edges(vocabulary, side) for side in (1, 0)]
+        self.known = np.zeros(1, dtype=np.int64)
+
+    def _edges(self, vocabulary: Vocabulary, side: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that stood at one end of each token while it was built, latest first, each with
+        the ranks of the merges that made it and that took it up; and where each token's rows begin."""
+        rows, begins = [], [0]
+        for token in range(self.size):
+            taken = _NEVER
+            while token in vocabulary.parts:
+                pair = vocabulary.parts[token]
+                made = vocabulary.merges[pair][0]
+                rows.append((token, made, taken))
+                taken, token = made, pair[side]
+            rows.append((token, -1, taken))
+            begins.append(len(rows))
+        return np.array(rows, dtype=np.int32), np.array(begins, dtype=np.int32)
+
+    def _compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether text that holds the two tokens side by side is encoded as just these.
 
         It isn't if two tokens met at the border and would have merged before either was taken up
         from its own side. Of merges of one rank the leftmost comes first.
         """
-        merges = self.vocabulary.merges
-        for a, a_made, a_taken in self._edge(left, 1):
-            for b, b_made, b_taken in self._edge(right, 0):
-                found = merges.get((a, b))
-                if (found and a_made <= b_taken and b_made < a_taken
-                        and found[0] < a_taken and found[0] <= b_taken):
-                    return False
-        return True
-
-    def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The token ids of each distinct word.
-
-        ``states[n]`` is the last token of the encoding of the word's first ``n`` letters. Only tokens
-        that end a word can end the whole word, and only the others its prefixes.
-        """
-        out, before, states, lengths, apart = {}, "", [0], self.lengths, self.apart
-        if len(apart) > 300_000:
-            apart.clear()
-        for word in sorted(words):
-            shared, size = 0, len(word)
-            most = min(len(before), size - 1, len(states) - 1)
-            while shared < most and before[shared] == word[shared]:
-                shared += 1
-            del states[shared + 1:]
-            tokens, sizes = self.inner, self.inner_sizes
-            for end in range(shared + 1, size + 1):
-                if end == size:
-                    tokens, sizes = self.final, self.final_sizes
-                for length in sizes.get(word[end - 4:end], _SHORT) if end > 3 else _SHORT[3 - end:]:
-                    start = end - length
-                    if start < 0:
-                        continue
-                    token = tokens.get(word[start:end])
-                    if token is None:
-                        continue
-                    if not start:
-                        break
-                    key = states[start] << 20 | token
-                    known = apart.get(key)
-                    if known is None:
-                        known = apart[key] = self._stay_apart(states[start], token)
-                    if known:
-                        break
-                else:
-                    raise ValueError("the vocabulary lacks a single byte")
-                states.append(token)
-            ids, at = [states.pop()], size
-            at -= lengths[ids[0]]
-            while at:
-                ids.append(states[at])
-                at -= lengths[ids[-1]]
-            out[word] = ids[::-1]
-            before = word
+        (a_rows, a_begins), (b_rows, b_begins) = self.edges
+        apart, i, rows = np.ones(len(left), dtype=bool), 0, np.arange(len(left))
+        while len(rows := rows[apart[rows] & (a_begins[left[rows]] + i < a_begins[left[rows] + 1])]):
+            j, some = 0, rows
+            while len(some := some[b_begins[right[some]] + j < b_begins[right[some] + 1]]):
+                a, a_made, a_taken = a_rows[a_begins[left[some]] + i].T
+                b, b_made, b_taken = b_rows[b_begins[right[some]] + j].T
+                pair = a.astype(np.int64) * self.size + b
+                at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+                rank = self.ranks[at]
+                apart[some[(self.pairs[at] == pair) & (a_made <= b_taken) & (b_made < a_taken)
+                           & (rank < a_taken) & (rank <= b_taken)]] = False
+                some, j = some[apart[some]], j + 1
+            i += 1
+        return apart
+
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_compare``, which remembers pairs in a table of fixed size; a newer pair takes an older one's place."""
+        if len(self.known) == 1:
+            self.known = np.zeros(1 << 19, dtype=np.int64)
+        pair = left.astype(np.int64) * self.size + right + 1
+        slot = (pair * 0x9E3779B1 >> 13) & (len(self.known) - 1)
+        found = self.known[slot]
+        apart = (found & 1).astype(bool)
+        new = np.flatnonzero(found >> 1 != pair)
+        if len(new):
+            _, first, same = np.unique(pair[new], return_index=True, return_inverse=True)
+            first = new[first]
+            fresh = self._compare(left[first], right[first])
+            self.known[slot[first]] = pair[first] << 1 | fresh
+            apart[new] = fresh[same]
+        return apart
+
+    def _ending(self, data: np.ndarray, at: np.ndarray, room: np.ndarray) -> np.ndarray:
+        """The node of the token trie reached from each position ``at`` backwards, over ``room`` letters at most."""
+        out = np.zeros(len(at), dtype=np.int32)
+        rows, node, back = np.arange(len(at)), out, 0
+        while len(rows):
+            key = node << 8 | data[at - back]
+            found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            on = self.keys[found] == key
+            rows, node, at, room = rows[on], self.nodes[found[on]], at[on], room[on]
+            out[rows] = node
+            back += 1
+            on = room > back
+            rows, node, at, room = rows[on], node[on], at[on], room[on]
         return out
 
-    @property
-    def lengths(self) -> dict[int, int]:
-        if not hasattr(self, "_lengths"):
-            self._lengths = {i: len(t) for t, i in self.inner.items()} | {i: len(t) for t, i in self.final.items()}
-        return self._lengths
-
-
-Encoded = tuple[int, str, str]
-
-
-class Memory(dict[str, Encoded]):
-    """Encodings by text. Once they take more than about ``most`` bytes, the older half is forgotten."""
-
-    def __init__(self, most: int):
-        super().__init__()
-        self.most, self.size = most, 0
-
-    def add(self, found: dict[str, Encoded]) -> None:
-        self.update(found)
-        self.size += _bytes(found)
-        if self.size > self.most:
-            newest = dict(list(self.items())[len(self) // 2:])
-            self.clear()
-            self.size = _bytes(newest)
-            if self.size <= self.most:
-                self.update(newest)
-            else:
-                self.size = 0
-
-
-def _bytes(found: dict[str, Encoded]) -> int:
-    """Roughly what entries take: some 320 bytes each, and up to eight a character for ids and names."""
-    return 320 * len(found) + 8 * sum(map(len, found))
+    def _settle(self, token: np.ndarray, states: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int,
+                last: int) -> np.ndarray:
+        """The last token of each prefix, of which ``token`` is the longest that could be."""
+        rows = np.arange(len(token))
+        while len(rows):
+            if token[rows].min() < 0:
+                raise ValueError("the vocabulary lacks a single byte")
+            before = (sizes if np.isscalar(sizes) else sizes[rows]) - self.lengths[token[rows]]
+            rows, before = rows[before > 0], before[before > 0]
+            rows = rows[~self.stay_apart(states[starts[rows] + before - 1], token[rows])]
+            token[rows] = self.shorter[last, token[rows]]
+        return token
+
+    def encode(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of distinct words in sorted order, end to end, and how many each word has.
+
+        ``states`` holds for each letter the last token of the encoding of the prefix that it ends. Only
+        tokens that end a word can end the whole word, and only the others its prefixes.
+        """
+        data = np.frombuffer(b"".join(words), dtype=np.uint8)
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        starts = np.cumsum(sizes) - sizes
+        shared, rows = np.zeros(len(words), dtype=np.int64), np.arange(1, len(words))
+        for n in range(_SHARED):  # the letters that a word shares with the one before, whose last has no state
+            rows = rows[(sizes[rows] > n) & (sizes[rows - 1] > n + 1)]
+            rows = rows[data[starts[rows] + n] == data[starts[rows - 1] + n]]
+            shared[rows] += 1
+        fresh = np.arange(len(data)) - np.repeat(starts, sizes)
+        at = np.flatnonzero(fresh >= np.repeat(shared, sizes))
+        states = np.zeros(len(data), dtype=np.int32)
+        states[at] = self.longest[0, self._ending(data, at, fresh[at] + 1)]
+        n, rows = 1, np.flatnonzero(sizes > 1)
+        while len(rows) > (_FEW if n > _SHARED else 0):
+            new = shared[rows] < n
+            own = starts[rows[new]]
+            states[own + n - 1] = self._settle(states[own + n - 1], states, own, n, 0)
+            owner = rows[np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))]
+            states[starts[rows] + n - 1] = states[starts[owner] + n - 1]
+            n += 1
+            rows = rows[sizes[rows] > n]
+        for row in rows.tolist():
+            own = slice(starts[row], starts[row] + sizes[row] - 1)
+            states[own] = self._settle_rest(states[own], n - 1)
+        end = starts + sizes - 1
+        token = self._settle(self.longest[1, self._ending(data, end, sizes)], states, starts, sizes, 1)
+        rows, left, steps = np.arange(len(words)), sizes, []
+        counts = np.zeros(len(words), dtype=np.int64)
+        while len(rows):
+            steps.append((rows, token))
+            counts[rows] += 1
+            left = left - self.lengths[token]
+            rows, left = rows[left > 0], left[left > 0]
+            token = states[starts[rows] + left - 1]
+        ids, ends = np.empty(counts.sum(), dtype=np.int32), np.cumsum(counts)
+        for n, (rows, token) in enumerate(steps):
+            ids[ends[rows] - 1 - n] = token
+        return ids, counts
+
+    def _settle_rest(self, states: np.ndarray, settled: int) -> list[int]:
+        """Settle the states of one word after those that are settled. Most are right from the start, so
+        the pairs that they form are compared all at once."""
+        before = np.arange(len(states)) - self.lengths[states]
+        right = states[before >= 0]
+        left = states[before[before >= 0]]
+        known = dict(zip(zip(left.tolist(), right.tolist()), self.stay_apart(left, right).tolist()))
+        states = states.tolist()
+        for n in range(settled, len(states)):
+            token = states[n]
+            while (before := n - int(self.lengths[token])) >= 0:
+                pair = states[before], token
+                if pair not in known:
+                    known[pair] = bool(self.stay_apart(np.array(pair[:1]), np.array(pair[1:]))[0])
+                if known[pair]:
+                    break
+                token = int(self.shorter[0, token])
+                if token < 0:
+                    raise ValueError("the vocabulary lacks a single byte")
+            states[n] = token
+        return states
 
 
 class TextEncoder:
-    """Encodes and decodes whole texts. What stands between white space, a piece, is encoded once for
-    each group of texts. Most pieces of a corpus never come again, so those met in one group only
-    are kept apart from those met again, and don't drive them out. ``memory`` bounds in bytes
-    what is kept from one group to the next."""
+    """Encodes whole texts: each distinct word of a group of texts once. Nothing is kept from one group
+    to the next but which tokens stay apart, so memory depends on the group alone."""
 
-    def __init__(self, vocabulary: Vocabulary, memory: int = 80_000_000):
+    def __init__(self, vocabulary: Vocabulary):
         self.trie = TrieEncoder(vocabulary)
-        self.letters = byte_letters()
-        self.names = {i: t for t, i in vocabulary.ids.items()} | {i: t for t, i in vocabulary.special.items()}
-        self.numbers = {i: str(i) for i in self.names}
-        self.pattern = regex.compile(rf"\n|{vocabulary.split}")
-        self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
-        self.special_ids = vocabulary.special
-        self.normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        self.again, self.once, self.words = Memory(memory // 2), Memory(memory // 4), Memory(memory // 4)
-
-    def pieces(self, text: str) -> list[str]:
-        """What stands between white space, in order; the strings of special tokens stay whole."""
-        if "<|" in text:
-            parts = self.special.split(text)
-            return [p for i, part in enumerate(parts) for p in ([part] if i % 2 else self.pieces_between(part))]
-        return self.pieces_between(text)
-
-    def pieces_between(self, text: str) -> list[str]:
-        """Four control characters are white space to ``str.split`` but symbols to the vocabulary."""
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return [p for p in regex.split(r"[\t-\r\x85\p{Z}]+", text) if p]
-        return text.split()
-
-    def encode(self, pieces: set[str]) -> dict[str, Encoded]:
-        """The encoding of each piece; those not remembered are encoded in one walk."""
-        found, back, unmet = {}, {}, []
-        for piece in pieces:
-            if piece in self.again:
-                found[piece] = self.again[piece]
-            elif piece in self.once:
-                found[piece] = back[piece] = self.once[piece]
-            elif piece in self.special_ids:
-                found[piece] = self._written([self.special_ids[piece]])
-            else:
-                unmet.append(piece)
-        new = self._encode_new(unmet) if unmet else {}
-        self.again.add(back)
-        self.once.add(new)
-        return found | new
-
-    def _encode_new(self, pieces: list[str]) -> dict[str, Encoded]:
-        # All pieces go through the normaliser and the pattern as one text, a line for each.
-        found = self.pattern.findall(self.normal.normalize_str("\n".join(pieces)))
-        distinct = set(found) - {"\n"}
-        encoded = {w: self.words[w] for w in distinct if w in self.words}
-        spelled = {w: w if w.isascii() and w.isprintable() else "".join([self.letters[b] for b in w.encode()])
-                   for w in distinct - encoded.keys()}
-        walked = self.trie.encode(set(spelled.values()))
-        new = {w: self._written(walked[letters]) for w, letters in spelled.items()}
-        self.words.add(new)
-        encoded |= new
-        out, lines, parts = {}, iter(pieces), []
-        for word in [*found, "\n"]:
-            if word == "\n":
-                out[next(lines)] = parts[0] if len(parts) == 1 else _joined(parts)
-                parts = []
-            else:
-                parts.append(encoded[word])
+        self.split, self.special = vocabulary.split, vocabulary.special
+        names = {i: t for t, i in (vocabulary.ids | vocabulary.special).items()}
+        self.names = np.array([names.get(i, "") for i in range(max(names) + 1)], dtype=object)
+        self.numbers = np.array([str(i) for i in range(len(self.names))], dtype=object)
+
+    def words(self, text: str) -> list[str]:
+        """The words of a text in order; the strings of special tokens stay whole."""
+        if any(token in text for token in self.special):
+            parts = regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text)
+            return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.words(part))]
+        text = text.lower() if text.isascii() else _NORMAL.normalize_str(text)
+        return regex.findall(self.split, text)
+
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        split = [self.words(text) for text in texts]
+        distinct = set().union(*split)
+        special = [token for token in self.special if token in distinct]
+        words = sorted(distinct.difference(special))
+        ids, counts = self.trie.encode([word.encode() for word in words])
+        ids = np.concatenate([ids, np.array([self.special[token] for token in special], dtype=np.int32)])
+        counts = np.concatenate([counts, np.ones(len(special), dtype=np.int64)])
+        begins, place = np.cumsum(counts) - counts, {word: i for i, word in enumerate([*words, *special])}
+        out = []
+        for found in split:
+            at = np.fromiter(map(place.__getitem__, found), dtype=np.int64, count=len(found))
+            n = counts[at]
+            out.append(ids[np.repeat(begins[at] - np.cumsum(n) + n, n) + np.arange(n.sum())])
         return out
 
-    def _written(self, ids: list[int]) -> Encoded:
-        """How many tokens there are, their ids and their names."""
-        if len(ids) == 1:
-            return 1, self.numbers[ids[0]], self.names[ids[0]]
-        return len(ids), " ".join([self.numbers[i] for i in ids]), " ".join([self.names[i] for i in ids])
 
-
-def _joined(parts: list[Encoded]) -> Encoded:
-    """The tokens of several words as those of one piece."""
-    return sum([n for n, _, _ in parts]), " ".join([ids for _, ids, _ in parts]), " ".join([text for _, _, text in parts])
+_NORMAL = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
@@ -286,26 +303,15 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
     joined by spaces and of the decoded text. A null or empty text has no tokens, an empty table gives
     an empty result, and repeated rows and other columns stay as they are.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(TextEncoder(vocabulary))
     names = [part.split()[0] for part in results.split(",")]
 
-    encoders: list[TextEncoder] = []  # each task gets this list empty, so that its encoder ends with it
-
     def run(texts: pa.Array) -> list[pa.Array]:
-        if not encoders:
-            encoders.append(TextEncoder(shared.value))
-        encoder, out = encoders[0], {name: [] for name in names}
+        encoder, out = shared.value, {name: [] for name in names}
         for group in _groups(texts):
-            split = [encoder.pieces(text) for text in group]
-            gc.disable()  # millions of small objects, none of them in cycles
-            try:
-                known = encoder.encode(set().union(*split))
-            finally:
-                gc.enable()
-            for pieces in split:
-                found = [known[p] for p in pieces]
+            for ids in encoder.encode(group):
                 for name in names:
-                    out[name].append(_RESULTS[name](found))
+                    out[name].append(_RESULTS[name](ids, encoder))
         return [pa.array(out[name], _TYPES.get(name, pa.string())) for name in names]
 
     return beside_rows(docs, text_col, run, results)
@@ -328,12 +334,11 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-_RESULTS: dict[str, Callable[[list[Encoded]], object]] = {
-    "n_tokens": lambda found: sum([n for n, _, _ in found]),
-    # An array takes a tenth of the memory of a list of Python numbers.
-    "ids": lambda found: np.array(" ".join([ids for n, ids, _ in found if n]).split(), dtype=np.int32),
-    "decoded": lambda found: " ".join([text for n, _, text in found if n]),
-    "ids_sha256": lambda found: _digest(" ".join([ids for n, ids, _ in found if n])),
-    "decoded_sha256": lambda found: _digest(" ".join([text for n, _, text in found if n])),
+_RESULTS: dict[str, Callable[[np.ndarray, TextEncoder], object]] = {
+    "n_tokens": lambda ids, encoder: len(ids),
+    "ids": lambda ids, encoder: ids,
+    "decoded": lambda ids, encoder: " ".join(encoder.names[ids].tolist()),
+    "ids_sha256": lambda ids, encoder: _digest(" ".join(encoder.numbers[ids].tolist())),
+    "decoded_sha256": lambda ids, encoder: _digest(" ".join(encoder.names[ids].tolist())),
 }
 _TYPES = {"n_tokens": pa.int64(), "ids": pa.list_(pa.int32())}
